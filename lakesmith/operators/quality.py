@@ -171,3 +171,39 @@ def enforce_gate(verdict_row) -> None:
     """Raise ``QualityGateFailed`` for a collected ``gate_verdict`` row."""
     if verdict_row["veredicto"] != APPROVED:
         raise QualityGateFailed(verdict_row["pct_descartado"], verdict_row["limite_pct"])
+
+
+def audit_rows(
+    tagged: DataFrame,
+    duplicate_reason: str,
+    rules: Sequence[DiscardRule],
+    run_at: Column,
+    limit_pct: float = DEFAULT_LIMIT_PCT,
+) -> DataFrame:
+    """Audit rows of one run: totals, rate, limit and verdict repeated on one
+    row per ledger reason, or on a single row with NULL ledger columns when
+    nothing was discarded.  Built from one aggregate, with no join."""
+    reasons = [duplicate_reason] + [r.reason for r in rules]
+    names = {f"r{i}": reason for i, reason in enumerate(reasons)}
+    totals = reason_table(tagged, [], duplicate_reason, names)
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(reason).alias("motivo"),
+                F.col(name).alias("registros_descartados"),
+                percent_half_up(F.col(name), F.col("total")).alias("percentual"),
+            )
+            for name, reason in names.items()
+        ]
+    )
+    pct = percent_half_up(F.col("total") - F.col("mantidos"), F.col("total"))
+    return totals.select(
+        run_at.alias("run_at"),
+        F.col("total").alias("total_inicial"),
+        F.col("mantidos").alias("total_final"),
+        (F.col("total") - F.col("mantidos")).alias("total_descartado"),
+        pct.alias("pct_descartado"),
+        F.lit(float(limit_pct)).alias("limite_pct"),
+        F.when(pct.isNotNull() & (pct <= F.lit(float(limit_pct))), F.lit(APPROVED)).otherwise(F.lit(REJECTED)).alias("veredicto"),
+        F.explode_outer(F.filter(entries, lambda e: e["registros_descartados"] > 0)).alias("_e"),
+    ).select("*", "_e.motivo", "_e.registros_descartados", "_e.percentual").drop("_e")
