@@ -57,24 +57,35 @@ DUPLICATE = "duplicata por id_pedido"
 NULL_CATEGORY = "categoria nula"
 BAD_AMOUNT = "valor negativo (corrompido)"
 
-RULES = (
-    DiscardRule(NULL_CATEGORY, F.col("categoria").isNull()),
-    DiscardRule(BAD_AMOUNT, ~valid_amount(F.col("valor"))),
-)
+
+
+def order_rules() -> tuple[DiscardRule, ...]:
+    """The cleaning rules after the duplicate rule, in order."""
+    return (
+        DiscardRule(NULL_CATEGORY, F.col("categoria").isNull()),
+        DiscardRule(BAD_AMOUNT, ~valid_amount(F.col("valor"))),
+    )
+
+
 REASON_COLUMNS = {"duplicata": DUPLICATE, "categoria_nula": NULL_CATEGORY, "valor_invalido": BAD_AMOUNT}
 
-ORDER_CONTRACT = Contract(
-    row_checks=[
-        not_null("id_pedido"),
-        not_null("ano"),
-        in_range("ano", *YEAR_RANGE),
-        not_null("mes"),
-        in_range("mes", *MONTH_RANGE),
-        not_null("categoria"),
-        at_least_zero("valor"),
-    ],
-    table_checks=[not_empty()],
-)
+
+
+def order_contract() -> Contract:
+    """The input contract of the audited job, checks in declared order."""
+    return Contract(
+        row_checks=[
+            not_null("id_pedido"),
+            not_null("ano"),
+            in_range("ano", *YEAR_RANGE),
+            not_null("mes"),
+            in_range("mes", *MONTH_RANGE),
+            not_null("categoria"),
+            at_least_zero("valor"),
+        ],
+        table_checks=[not_empty()],
+    )
+
 
 TRUSTED_SCHEMA = T.StructType(
     [
@@ -105,7 +116,7 @@ def contract_input(feed: DataFrame) -> DataFrame:
 def tag_orders(feed: DataFrame) -> DataFrame:
     """In-scope records tagged with the first rule that discards them."""
     scoped = in_scope(feed).select(*RECORD, "landed_at", "id_pedido", "ano", "mes", "categoria", "regiao", "valor")
-    return tag_records(scoped, "id_pedido", list(RECORD), list(ARRIVAL), DUPLICATE, RULES)
+    return tag_records(scoped, "id_pedido", list(RECORD), list(ARRIVAL), DUPLICATE, order_rules())
 
 
 def clean_orders(tagged: DataFrame) -> DataFrame:
@@ -155,11 +166,11 @@ def run_audited_orders(
     spark = feed.sparkSession
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if check_contract:
-        raise_on_first_failure(first_failure(violation_counts(contract_input(feed), ORDER_CONTRACT)).first())
+        raise_on_first_failure(first_failure(violation_counts(contract_input(feed), order_contract())).first())
     tagged = tag_orders(feed)
     if spark.sparkContext.getCheckpointDir():
         tagged = tagged.checkpoint()
-    audit = audit_rows(tagged, DUPLICATE, RULES, _run_at(started), limit_pct)
+    audit = audit_rows(tagged, DUPLICATE, order_rules(), _run_at(started), limit_pct)
     audit.write.mode("append").parquet(audit_path)
     enforce_gate(gate_verdict(quality_summary(tagged), limit_pct).first())
     write_partitions(clean_orders(tagged), trusted_path, list(PARTITION_COLUMNS), spread_key="id_pedido")
@@ -181,17 +192,17 @@ def audited_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def order_contract_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows failing each check of the order contract, every check listed."""
-    return violation_counts(contract_input(orders(spark, root)), ORDER_CONTRACT).drop("check_order")
+    return violation_counts(contract_input(orders(spark, root)), order_contract()).drop("check_order")
 
 
 def order_contract_check(spark: SparkSession, root: str) -> DataFrame:
     """Fail-fast verdict of the order contract: the first failing check."""
-    return first_failure(violation_counts(contract_input(orders(spark, root)), ORDER_CONTRACT))
+    return first_failure(violation_counts(contract_input(orders(spark, root)), order_contract()))
 
 
 def order_contract_failures(spark: SparkSession, root: str) -> DataFrame:
     """Every (in-scope row, broken check) pair, for quarantine."""
-    cases = failure_cases(contract_input(orders(spark, root)), ORDER_CONTRACT, ["file_name", "position", "id_pedido"])
+    cases = failure_cases(contract_input(orders(spark, root)), order_contract(), ["file_name", "position", "id_pedido"])
     return cases.drop("failure_case")
 
 
@@ -202,7 +213,7 @@ def order_rule_tags(spark: SparkSession, root: str) -> DataFrame:
 
 def order_discard_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Rows and share discarded per reason, for reasons that discard rows."""
-    return discard_ledger(tag_orders(orders(spark, root)), DUPLICATE, RULES).drop("_order")
+    return discard_ledger(tag_orders(orders(spark, root)), DUPLICATE, order_rules()).drop("_order")
 
 
 def order_quality_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +229,7 @@ def order_quality_gate(spark: SparkSession, root: str, limit_pct: float = DEFAUL
 def order_quality_audit(spark: SparkSession, root: str, limit_pct: float = DEFAULT_LIMIT_PCT) -> DataFrame:
     """The audit rows one run appends: totals, verdict and ledger."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return audit_rows(tag_orders(orders(spark, root)), DUPLICATE, RULES, _run_at(started), limit_pct)
+    return audit_rows(tag_orders(orders(spark, root)), DUPLICATE, order_rules(), _run_at(started), limit_pct)
 
 
 def order_partition_write(spark: SparkSession, root: str) -> DataFrame:

@@ -48,18 +48,20 @@ def trusted_candidates(feed: DataFrame) -> DataFrame:
     return latest_per_entity(slim).where(valid_amount(F.col("valor"))).select(*TRUSTED_COLUMNS)
 
 
-TRUSTED_CONTRACT = Contract(
-    row_checks=[
-        RowCheck("id", "id_greater_than_0", ~(F.col("id") > 0), F.col("id").cast("string")),
-        RowCheck("data", "data_not_null", F.col("data").isNull(), F.lit(None).cast("string")),
-    ]
-)
+def trusted_contract() -> Contract:
+    """Checks of the trusted readings: positive id and a date."""
+    return Contract(
+        row_checks=[
+            RowCheck("id", "id_greater_than_0", ~(F.col("id") > 0), F.col("id").cast("string")),
+            RowCheck("data", "data_not_null", F.col("data").isNull(), F.lit(None).cast("string")),
+        ]
+    )
 
 
 def trusted_failures(candidates: DataFrame) -> DataFrame:
     """Every (row, failed check) of the trusted contract: id, column_name,
     check_name, failure_case.  Empty when the table is valid."""
-    return failure_cases(candidates, TRUSTED_CONTRACT, ["id"])
+    return failure_cases(candidates, trusted_contract(), ["id"])
 
 
 def trusted_valid(candidates: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 Jobs that must materialise data (partitioned writes, catalog tables, stream
 checkpoints) write below the folder the cluster names in
 ``spark.checkpoint.dir``: a location every executor can reach.  The setting is
-read from the session; a job never invents a machine-local folder.
+read from the session.  Only a session with a local master (one machine, so
+its disk is the shared disk) gets a fresh folder of its own when the setting
+is missing; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +25,10 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="lakesmith-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise WorkspaceNotConfigured(
             "set spark.checkpoint.dir to a folder shared by all executors"
