@@ -310,7 +310,7 @@ def category_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
 # separators, space, next line, no-break space, Ogham space, en quad to hair
 # space, line and paragraph separators, narrow no-break, medium mathematical
 # and ideographic spaces.
-_WS = "[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+SQL_SPACE_CLASS = "[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 _TAGS_SQL = """
 WITH s AS (SELECT * FROM order_feed WHERE ano BETWEEN 2020 AND 2025),
@@ -323,7 +323,7 @@ FROM t
 
 
 def _strip_sql(c: str) -> str:
-    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"regexp_replace({c}, '^{SQL_SPACE_CLASS}+|{SQL_SPACE_CLASS}+$', '', 'g')"
 
 
 def _title_sql(c: str) -> str:
