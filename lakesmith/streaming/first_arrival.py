@@ -1,0 +1,34 @@
+"""Per-key state step: mark the first arrival of keys never seen before.
+
+Runs inside ``applyInPandasWithState`` on executors and travels there by
+value, so Python workers need not have this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Arrival order of a landed record: landing time, snapshot name, place.
+ARRIVAL_COLUMNS = ["landed_at", "file_name", "position"]
+
+
+def mark_first(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Order a key's rows of this batch by arrival; the first is ``is_first``
+    when the key has no state yet, and the key is then remembered."""
+    parts = list(frames)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(ARRIVAL_COLUMNS, kind="stable").reset_index(drop=True)
+    first = np.zeros(len(rows), dtype=bool)
+    if not state.exists:
+        first[0] = True
+        state.update((True,))
+    rows["is_first"] = first
+    yield rows
