@@ -53,6 +53,32 @@ class ContractViolation(Exception):
         self.failing_rows = failing_rows
 
 
+class MissingColumns(Exception):
+    """Raised when declared columns are absent from the input."""
+
+    def __init__(self, columns: Sequence[str]):
+        super().__init__(f"missing declared column(s): {', '.join(columns)}")
+        self.columns = list(columns)
+
+
+def coerce(df: DataFrame, declared: dict[str, str]) -> DataFrame:
+    """Require the declared columns and coerce them to their types with
+    ``try_cast``; extra columns pass through unchanged.  The raw value of
+    each declared column is kept as ``_raw_<name>`` for ``coercible``."""
+    missing = [c for c in declared if c not in df.columns]
+    if missing:
+        raise MissingColumns(missing)
+    raw = [F.col(c).alias(f"_raw_{c}") for c in declared]
+    cols = [F.col(c).try_cast(declared[c]).alias(c) if c in declared else F.col(c) for c in df.columns]
+    return df.select(*cols, *raw)
+
+
+def coercible(column: str, type_name: str) -> RowCheck:
+    """Check that a non-null raw value survived the cast to its type."""
+    raw = F.col(f"_raw_{column}")
+    return RowCheck(column, f"dtype_{type_name}", raw.isNotNull() & F.col(column).isNull(), raw.cast("string"))
+
+
 def not_null(column: str) -> RowCheck:
     return RowCheck(column, "not_null", F.col(column).isNull())
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesmith.functions.numeric import nan_to_null
+from lakesmith.workspace import shared_root
 
 DEFAULT_BUCKETS = 64
 DEFAULT_ACCURACY = 10000
@@ -38,10 +39,14 @@ def value_positions(
     non-null rows per group.  ``group`` must have few distinct values (for
     example the column names of a profile).
     """
+    shared_root(df.sparkSession)
+    # The distinct-value counts feed three jobs (cut points, bucket totals and
+    # the result); checkpointing computes them once and cuts the lineage.
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(_group_col(group).alias("_group"), F.col(value))
         .agg(F.count(F.lit(1)).alias("rows"))
+        .checkpoint()
     )
     fractions = [i / buckets for i in range(1, buckets)]
     cut_rows = (

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,9 +119,16 @@ def profile(df: DataFrame, exact: bool = True, approx_accuracy: int = 10000) ->
     for a column without values, and std is NULL below two values."""
     spark = df.sparkSession
     columns = numeric_view(df)
-    m = _moments(df, columns, None if exact else approx_accuracy)
-    counts = {name: m[f"n{i}"] for i, name in enumerate(columns)}
-    quartiles = _exact_quartiles(df, columns, counts) if exact else {}
+    cached = exact and not df.is_cached
+    if cached:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        m = _moments(df, columns, None if exact else approx_accuracy)
+        counts = {name: m[f"n{i}"] for i, name in enumerate(columns)}
+        quartiles = _exact_quartiles(df, columns, counts) if exact else {}
+    finally:
+        if cached:
+            df.unpersist()
     rows = []
     for i, name in enumerate(columns):
         n = m[f"n{i}"]

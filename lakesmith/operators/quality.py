@@ -67,7 +67,9 @@ def tag_records(
     records = df.groupBy(*record).agg(
         *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
     ).select(*df.columns, "copies")
-    firsts = records.groupBy(key).agg(F.min(F.struct(*arrival)).alias("_first"))
+    # Copies share their arrival, so the first arrival per key comes straight
+    # from the input rows, combined on the map side.
+    firsts = df.groupBy(key).agg(F.min(F.struct(*arrival)).alias("_first"))
     joined = records.join(
         firsts.withColumnRenamed(key, "_key"), records[key].eqNullSafe(F.col("_key"))
     ).drop("_key")

@@ -20,6 +20,7 @@ from lakesmith.operators.ordinal import rank_descending
 from lakesmith.plans.readings import readings
 from lakesmith.sources.sinks import replace_parquet
 from lakesmith.sources.tables import ARRIVAL
+from lakesmith.workspace import shared_root
 
 MOVING_ROWS = 7
 TOP_ENTITIES = 10
@@ -50,7 +51,10 @@ def with_row_features(base: DataFrame) -> DataFrame:
 def features(feed: DataFrame) -> DataFrame:
     """Feature rows: features computed on all base rows, then rows without a
     previous reading dropped."""
-    rows = with_row_features(base_rows(feed))
+    shared_root(feed.sparkSession)
+    # The rank reads the feature rows twice (value counts and the join back),
+    # so they are materialised once in the shared checkpoint folder.
+    rows = with_row_features(base_rows(feed)).checkpoint()
     ranked = rank_descending(rows, "valor", "rank_valor")
     return ranked.where(F.col("lag_1d").isNotNull()).select(
         "id", "data", "valor", "media_movel_7d", "rank_valor", "lag_1d", "lag_7d"

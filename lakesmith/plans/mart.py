@@ -121,6 +121,17 @@ def build_star_schema(feed: DataFrame, folder: str) -> dict[str, str]:
     return {name: f"{folder}/{name}" for name in (TRUSTED_TABLE, FACT_TABLE, DATE_TABLE)}
 
 
+def run_mart(feed: DataFrame, folder: str) -> DataFrame:
+    """The mart job: star schema and feature table below ``folder``, then
+    the data dictionary of the catalog tables."""
+    from lakesmith.plans.features import write_feature_store
+
+    build_star_schema(feed, folder)
+    write_feature_store(feed, f"{folder}/features")
+    described, _ = describe_tables(feed.sparkSession, [TRUSTED_TABLE, FACT_TABLE, DATE_TABLE])
+    return described
+
+
 # Queries ---------------------------------------------------------------------
 
 
