@@ -82,7 +82,7 @@ def start_raw_file_stream(stream: DataFrame, records: str, skipped: str, checkpo
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: _ingest_batch(batch, batch_id, records, skipped, dataset)
     )
-    return run_to_end(writer, available_now)
+    return run_to_end(stream.sparkSession, writer, available_now)
 
 
 def read_stream_records(spark: SparkSession, records: str) -> DataFrame:
@@ -118,7 +118,7 @@ def start_api_landing_stream(stream: DataFrame, snapshots: str, records: str, ch
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: _land_batch(batch, batch_id, snapshots, records)
     )
-    return run_to_end(writer, available_now)
+    return run_to_end(stream.sparkSession, writer, available_now)
 
 
 def read_landed_records(spark: SparkSession, records: str) -> DataFrame:

@@ -110,7 +110,7 @@ def start_trusted_stream(stream: DataFrame, table: str, checkpoint: str, buckets
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: merge_trusted(batch, table, buckets))
     )
-    return run_to_end(writer, available_now)
+    return run_to_end(stream.sparkSession, writer, available_now)
 
 
 DAILY_SCHEMA = T.StructType(
@@ -140,7 +140,7 @@ def start_daily_totals_stream(stream: DataFrame, parts: str, checkpoint: str, av
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: _daily_batch(batch, batch_id, parts)
     )
-    return run_to_end(writer, available_now)
+    return run_to_end(stream.sparkSession, writer, available_now)
 
 
 def read_daily_totals(spark: SparkSession, parts: str) -> DataFrame:
@@ -168,4 +168,4 @@ def start_watermarked_daily_totals(
         .select(F.to_date(F.col("window.start")).alias("data"), "registros", "total")
     )
     writer = daily.writeStream.outputMode("append").format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-    return run_to_end(writer, available_now)
+    return run_to_end(stream.sparkSession, writer, available_now)
