@@ -173,7 +173,7 @@ def run_audited_orders(
     audit = audit_rows(tagged, DUPLICATE, order_rules(), _run_at(started), limit_pct)
     audit.write.mode("append").parquet(audit_path)
     enforce_gate(gate_verdict(quality_summary(tagged), limit_pct).first())
-    write_partitions(clean_orders(tagged), trusted_path, list(PARTITION_COLUMNS), spread_key="id_pedido")
+    write_partitions(clean_orders(tagged), trusted_path, list(PARTITION_COLUMNS))
     return write_stats(spark, trusted_path)
 
 
@@ -236,7 +236,7 @@ def order_partition_write(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned orders partitioned by year and month; per written
     partition, the orders and amount read back."""
     path = run_folder(spark, "trusted-orders")
-    write_partitions(audited_orders(spark, root), path, list(PARTITION_COLUMNS), spread_key="id_pedido")
+    write_partitions(audited_orders(spark, root), path, list(PARTITION_COLUMNS))
     back = read_trusted_orders(spark, path)
     return back.groupBy("ano", "mes").agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.sum("valor").alias("total")
@@ -246,7 +246,7 @@ def order_partition_write(spark: SparkSession, root: str) -> DataFrame:
 def trusted_write_stats(spark: SparkSession, root: str) -> DataFrame:
     """Files, MiB and rows produced by the partitioned trusted write."""
     path = run_folder(spark, "trusted-orders")
-    write_partitions(audited_orders(spark, root), path, list(PARTITION_COLUMNS), spread_key="id_pedido")
+    write_partitions(audited_orders(spark, root), path, list(PARTITION_COLUMNS))
     return write_stats(spark, path)
 
 

@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_WRITERS_PER_PARTITION = 4
-
-
 def replace_parquet(df: DataFrame, path: str) -> str:
     """Replace the unpartitioned Parquet table at ``path``."""
     df.write.mode("overwrite").parquet(path)
@@ -26,23 +23,20 @@ def write_partitions(
     df: DataFrame,
     path: str,
     partition_cols: Sequence[str],
-    spread_key: str | None = None,
-    writers_per_partition: int = DEFAULT_WRITERS_PER_PARTITION,
     compression: str = "zstd",
 ) -> str:
     """Write zstd Parquet partitioned by ``partition_cols``, replacing only the
     partitions present in ``df``.
 
-    Rows are shuffled by the partition columns plus a deterministic spread of
-    ``spread_key``, so a large partition is written by several tasks instead
-    of one, each partition gets a bounded number of files, and a retried task
-    sees exactly the same rows.
+    A rebalance on the partition columns clusters each partition's rows into
+    few tasks, and adaptive execution splits a large partition into several
+    tasks of the advisory size and merges small ones, so a month holding a
+    large share of the data is written in parallel and small months do not
+    become many tiny files.  The shuffle is a hash of the partition values,
+    so a retried task sees exactly the same rows.
     """
-    cols = [F.col(c) for c in partition_cols]
-    if spread_key is not None and writers_per_partition > 1:
-        cols.append(F.pmod(F.xxhash64(F.col(spread_key)), F.lit(writers_per_partition)))
     (
-        df.repartition(*cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)

@@ -92,7 +92,7 @@ def test_partition_write_keeps_other_partitions(spark, tmp_out):
     old = spark.createDataFrame([("Z", 2019, 12, "X", "Y", 1.0), ("A", 2024, 1, "old", "old", 5.0)], "id_pedido string, ano long, mes long, categoria string, regiao string, valor double")
     write_partitions(old, path, ["ano", "mes"])
     feed = spark.createDataFrame(_rows(), SCHEMA)
-    write_partitions(orders.clean_orders(orders.tag_orders(feed)), path, ["ano", "mes"], spread_key="id_pedido")
+    write_partitions(orders.clean_orders(orders.tag_orders(feed)), path, ["ano", "mes"])
     back = {(r["id_pedido"], r["ano"], r["mes"]) for r in orders.read_trusted_orders(spark, path).collect()}
     assert ("Z", 2019, 12) in back
     assert ("A", 2024, 1) in back and len([b for b in back if b[0] == "A"]) == 1
