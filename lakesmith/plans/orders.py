@@ -284,6 +284,26 @@ def order_quality_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return t.select("file_name", "landed_at", "total", *REASON_COLUMNS, "mantidos")
 
 
+def order_label_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Per cleaned category or region label: distinct raw spellings and rows.
+
+    Rows are counted per raw value first (map-side combined), so the label
+    expressions run once per distinct spelling."""
+    feed = orders(spark, root)
+    raw = feed.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("categoria").alias("column_name"), F.col("categoria").alias("raw")),
+                F.struct(F.lit("regiao").alias("column_name"), F.col("regiao").alias("raw")),
+            )
+        )
+    ).groupBy("column_name", "raw").agg(F.count(F.lit(1)).alias("n"))
+    label = F.when(F.col("column_name") == "categoria", category_label(F.col("raw"))).otherwise(region_label(F.col("raw")))
+    return raw.groupBy("column_name", label.alias("normalized")).agg(
+        F.count(F.lit(1)).cast("long").alias("spellings"), F.sum("n").cast("long").alias("rows")
+    )
+
+
 def first_order_per_key(spark: SparkSession, root: str) -> DataFrame:
     """The first-arrived record of every order key, any year, all columns."""
     feed = orders(spark, root)
@@ -407,6 +427,15 @@ UNION ALL
 SELECT DISTINCT 'regiao', regiao, upper({_strip_sql("coalesce(regiao, 'Não informada')")}) FROM order_feed
 """
 
+ORDER_LABEL_SPELLINGS_SQL = f"""
+WITH r AS (
+  SELECT 'categoria' AS column_name, categoria AS raw, {_title_sql(_strip_sql('categoria'))} AS normalized FROM order_feed
+  UNION ALL
+  SELECT 'regiao', regiao, upper({_strip_sql("coalesce(regiao, 'Não informada')")}) FROM order_feed)
+SELECT column_name, normalized, count(DISTINCT coalesce(raw, chr(0))) AS spellings, count(*) AS rows
+FROM r GROUP BY column_name, normalized
+"""
+
 ORDER_DUPLICATE_CONFLICTS_SQL = """
 SELECT id_pedido, count(*) AS rows, count(DISTINCT (ano, mes, categoria, regiao, valor)) AS versions,
        count(DISTINCT (ano, mes, categoria, regiao, valor)) > 1 AS conflicting
