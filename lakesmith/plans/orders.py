@@ -177,6 +177,19 @@ def run_audited_orders(
     return write_stats(spark, trusted_path)
 
 
+def quarantine_contract_failures(feed: DataFrame, path: str) -> int:
+    """Append every in-scope row that breaks the contract, with the list of
+    its broken checks, to the quarantine table at ``path``; returns the rows."""
+    cases = failure_cases(contract_input(feed), order_contract(), ["file_name", "position"])
+    broken = cases.groupBy("file_name", "position").agg(
+        F.array_sort(F.collect_set(F.concat_ws(".", "column_name", "check_name"))).alias("broken_checks")
+    )
+    rows = contract_input(feed).join(broken, ["file_name", "position"], "left_semi")
+    quarantined = rows.dropDuplicates(list(RECORD)).join(broken, ["file_name", "position"])
+    quarantined.write.mode("append").parquet(path)
+    return quarantined.count()
+
+
 def read_trusted_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read a trusted order tree back with the partition columns as long."""
     return spark.read.schema(TRUSTED_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)

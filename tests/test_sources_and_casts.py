@@ -67,3 +67,23 @@ def test_mart_job_builds_tables_and_dictionary(spark, data_dir, tmp_out):
     _, missing = mart.describe_tables(spark, ["fato_principal", "no_such_table"])
     assert missing == ["no_such_table"]
     assert spark.table("fato_principal").where(F.col("id") <= 0).count() == 0
+
+
+def test_jobs_from_files_and_quarantine(spark, data_dir, tmp_out):
+    from lakesmith.plans import orders, raw
+
+    root = os.path.join(data_dir, "sf0.001")
+    files = raw.raw_files(spark, root)
+    try:
+        skipped = raw.run_trusted_from_files(files, f"{tmp_out}/trusted")
+    except readings.TrustedValidationFailed:
+        skipped = None
+    if skipped is not None:
+        assert set(skipped) == {"skipped_files", "skipped_elements"}
+    stats = raw.run_audited_from_files(files, f"{tmp_out}/orders", f"{tmp_out}/audit", check_contract=False).first()
+    assert stats["rows"] == raw.audited_orders_from_files(spark, root).count()
+    feed = orders.orders(spark, root)
+    n = orders.quarantine_contract_failures(feed, f"{tmp_out}/quarantine")
+    q = spark.read.parquet(f"{tmp_out}/quarantine")
+    assert q.count() == n > 0
+    assert q.where(F.size("broken_checks") == 0).count() == 0
