@@ -139,9 +139,11 @@ def latest_snapshot_readings(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_resend_share(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot, the share of its records whose (id, valor, data) already
     landed in an earlier snapshot.  NULL equals NULL and NaN equals NaN."""
-    records = readings(spark, root).select(*RECORD, "landed_at", "id", "valor", "data").dropDuplicates(list(RECORD))
-    records = records.withColumn("_content", F.struct("id", "valor", "data"))
-    first_seen = records.groupBy("_content").agg(F.min("landed_at").alias("_first_landed"))
+    rows = readings(spark, root).select(*RECORD, "landed_at", F.struct("id", "valor", "data").alias("_content"))
+    # copies share their landing time, so the first landing per content comes
+    # straight from the rows, combined on the map side
+    first_seen = rows.groupBy("_content").agg(F.min("landed_at").alias("_first_landed"))
+    records = rows.dropDuplicates(list(RECORD))
     marked = records.join(first_seen, "_content")
     return (
         marked.groupBy("file_name")
