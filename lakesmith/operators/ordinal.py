@@ -16,11 +16,19 @@ from pyspark.sql import functions as F
 from lakesmith.functions.numeric import nan_to_null
 from lakesmith.workspace import shared_root
 
-DEFAULT_BUCKETS = 64
+MIN_BUCKETS = 64
+MAX_BUCKETS = 4096
 DEFAULT_ACCURACY = 10000
 _NO_GROUP = "_all"
 
 
+def default_buckets(parallelism: int) -> int:
+    """Buckets per group: four per core of the cluster, between 64 and 4096,
+    so every core sorts a share of the distinct values and the cut-point
+    lookup per value stays short."""
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, 4 * parallelism))
+
+
 def _group_col(group: str | None) -> Column:
     return F.col(group) if group else F.lit(_NO_GROUP)
 
@@ -30,7 +38,7 @@ def value_positions(
     value: str,
     group: str | None = None,
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     accuracy: int = DEFAULT_ACCURACY,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Distinct non-null values with ``rows`` and ``before`` (rows ordered before).
@@ -40,6 +48,7 @@ def value_positions(
     example the column names of a profile).
     """
     shared_root(df.sparkSession)
+    buckets = buckets or default_buckets(df.sparkSession.sparkContext.defaultParallelism)
     # The distinct-value counts feed three jobs (cut points, bucket totals and
     # the result); checkpointing computes them once and cuts the lineage.
     counts = (

@@ -51,7 +51,7 @@ STORE_SCHEMA = T.StructType(
         T.StructField("bucket", T.LongType()),
     ]
 )
-DEFAULT_BUCKETS = 16
+MIN_BUCKETS = 16
 DEFAULT_FILES_PER_BATCH = 64
 
 
@@ -65,7 +65,7 @@ def reading_stream(spark: SparkSession, landing: str, files_per_batch: int = DEF
     )
 
 
-def merge_trusted(changes: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_trusted(changes: DataFrame, table: str, buckets: int) -> None:
     """Upsert changed entities (id, valor, data) into the bucketed table.
 
     Only buckets holding a changed id are read and rewritten.  The new bucket
@@ -91,13 +91,32 @@ def merge_trusted(changes: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS
     changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
 
+def table_buckets(spark: SparkSession, table: str, requested: int | None = None) -> int:
+    """The bucket count of ``table``: the one stored with an existing table
+    (under ``_layout``, which Parquet readers skip), else ``requested`` or the
+    cluster's parallelism (at least 16), stored for later runs."""
+    layout = f"{table.rstrip('/')}/_layout"
+    try:
+        return int(spark.read.schema("buckets long").json(layout).first()["buckets"])
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "NoneType" not in str(exc):
+            raise
+    buckets = requested or max(MIN_BUCKETS, spark.sparkContext.defaultParallelism)
+    spark.createDataFrame([(buckets,)], "buckets long").coalesce(1).write.mode("overwrite").json(layout)
+    return buckets
+
+
 def read_trusted(spark: SparkSession, table: str) -> DataFrame:
     """The trusted view of a bucketed table: valid entities only."""
     return spark.read.schema(STORE_SCHEMA).parquet(table).where(F.col("valid")).select("id", "valor", "data")
 
 
-def start_trusted_stream(stream: DataFrame, table: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
-    """Keep the trusted table current from a stream of reading records."""
+def start_trusted_stream(stream: DataFrame, table: str, checkpoint: str, buckets: int | None = None, available_now: bool = True):
+    """Keep the trusted table current from a stream of reading records.
+
+    ``buckets`` (default: the cluster's parallelism, at least 16) fixes the
+    table's layout, so it must stay the same across restarts of one table."""
+    buckets = table_buckets(stream.sparkSession, table, buckets)
     newest = (
         stream.where(F.col("id").isNotNull())
         .withColumn("valor", nan_to_null(F.col("valor")))
