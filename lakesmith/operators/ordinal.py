@@ -29,6 +29,11 @@ def default_buckets(parallelism: int) -> int:
     return max(MIN_BUCKETS, min(MAX_BUCKETS, 4 * parallelism))
 
 
+def cut_fractions(buckets: int) -> list[float]:
+    """Quantile fractions of the inner cut points of ``buckets`` buckets."""
+    return [i / buckets for i in range(1, buckets)]
+
+
 def _group_col(group: str | None) -> Column:
     return F.col(group) if group else F.lit(_NO_GROUP)
 
@@ -40,12 +45,15 @@ def value_positions(
     descending: bool = False,
     buckets: int | None = None,
     accuracy: int = DEFAULT_ACCURACY,
+    cuts: dict[str, list] | None = None,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Distinct non-null values with ``rows`` and ``before`` (rows ordered before).
 
     Returns the DataFrame (``_group``, value, rows, before) and the number of
     non-null rows per group.  ``group`` must have few distinct values (for
-    example the column names of a profile).
+    example the column names of a profile).  Bucket cut points per group may
+    be passed in ``cuts`` (any increasing values; they only balance the
+    buckets); otherwise they are approximate quantiles of the distinct values.
     """
     shared_root(df.sparkSession)
     buckets = buckets or default_buckets(df.sparkSession.sparkContext.defaultParallelism)
@@ -57,13 +65,14 @@ def value_positions(
         .agg(F.count(F.lit(1)).alias("rows"))
         .checkpoint()
     )
-    fractions = [i / buckets for i in range(1, buckets)]
-    cut_rows = (
-        counts.groupBy("_group")
-        .agg(F.percentile_approx(value, fractions, accuracy).alias("cuts"))
-        .collect()
-    )
-    cuts = {r["_group"]: sorted(set(r["cuts"] or [])) for r in cut_rows}
+    if cuts is None:
+        cut_rows = (
+            counts.groupBy("_group")
+            .agg(F.percentile_approx(value, cut_fractions(buckets), accuracy).alias("cuts"))
+            .collect()
+        )
+        cuts = {r["_group"]: r["cuts"] for r in cut_rows}
+    cuts = {g: sorted(set(c or [])) for g, c in cuts.items()}
     if not cuts:
         empty = counts.withColumn("before", F.lit(0).cast("long"))
         return empty, {}
