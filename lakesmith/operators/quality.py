@@ -82,12 +82,31 @@ def tag_records(
     )
 
 
-def expand_tags(tagged: DataFrame, duplicate_reason: str, columns: Sequence[str]) -> DataFrame:
+EXPANSION_CHUNK = 4096
+
+
+def expand_tags(
+    tagged: DataFrame, duplicate_reason: str, columns: Sequence[str], chunk: int = EXPANSION_CHUNK
+) -> DataFrame:
     """One row per input row from ``tag_records``: the record's tag for its
-    first copy and the duplicate reason for the other copies."""
-    extra = F.array_repeat(F.lit(duplicate_reason), (F.col("copies") - 1).cast("int"))
-    tags = F.concat(F.array(F.col("motivo")), extra)
-    return tagged.select(*columns, F.explode(tags).alias("motivo"))
+    first copy and the duplicate reason for the other copies.
+
+    Extra copies are rebuilt in chunks of at most ``chunk`` rows, and the
+    chunks of one record are shuffled to different tasks, so a record
+    delivered a huge number of times neither becomes one giant array nor
+    lands whole in one task.
+    """
+    firsts = tagged.select(*columns, "motivo")
+    extra = (F.col("copies") - 1).cast("long")
+    chunks = tagged.where(F.col("copies") > 1).select(
+        *columns,
+        extra.alias("_extra"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((extra - 1) / chunk).cast("long"))).alias("_chunk"),
+    )
+    spread = chunks.repartition(*[F.col(c) for c in columns], F.col("_chunk"))
+    size = F.least(F.lit(chunk).cast("long"), F.col("_extra") - F.col("_chunk") * chunk).cast("int")
+    duplicates = spread.select(*columns, F.explode(F.array_repeat(F.lit(duplicate_reason), size)).alias("motivo"))
+    return firsts.unionByName(duplicates)
 
 
 def reason_table(tagged: DataFrame, group: Sequence[str], duplicate_reason: str, reasons: dict[str, str]) -> DataFrame:

@@ -97,3 +97,13 @@ def test_partition_write_keeps_other_partitions(spark, tmp_out):
     assert ("Z", 2019, 12) in back
     assert ("A", 2024, 1) in back and len([b for b in back if b[0] == "A"]) == 1
     assert len(back) == 8
+
+
+def test_many_copies_expand_in_chunks(spark):
+    # made-up: one order delivered 23 times in one snapshot, one other order
+    rows = [("pedidos_1.json", 0, T0, "A", 2024, 1, "livros", "sul", 1.0)] * 23
+    rows.append(("pedidos_1.json", 1, T0, "B", 2024, 1, None, "sul", 1.0))
+    tagged = orders.tag_orders(spark.createDataFrame(rows, SCHEMA))
+    tags = orders.expand_tags(tagged, orders.DUPLICATE, ["file_name", "position", "id_pedido"], chunk=5)
+    counts = {r["motivo"]: r["count"] for r in tags.groupBy("motivo").count().collect()}
+    assert counts == {None: 1, orders.DUPLICATE: 22, orders.NULL_CATEGORY: 1}
