@@ -40,37 +40,55 @@ def newest_first_order(date_col: str, arrival: Sequence[str]) -> list[Column]:
     return [F.col(date_col).isNotNull(), F.col(date_col)] + [F.col(c) for c in arrival]
 
 
+EXPANSION_CHUNK = 4096
+
+
 def number_newest_first(
     df: DataFrame,
     key: str,
     lead: str,
     arrival: Sequence[str],
+    record: Sequence[str],
     out: str = "version",
+    chunk: int = EXPANSION_CHUNK,
 ) -> DataFrame:
     """Number the rows of each key 1, 2, ... by ``lead`` descending (NULL last),
-    then by the arrival columns descending.
-
-    A plain window partitioned by the key would sort a hot key's rows in one
-    task.  Instead rows are numbered inside (key, lead) cells, and each cell is
-    offset by the number of rows of its key in cells that sort before it.  The
-    cell table is small (one row per key and distinct lead value) and the
-    window over it is partitioned by key.
+    then by the arrival columns descending; repeated deliveries of a record
+    (rows equal in ``record``) get consecutive numbers.
+
+    A window partitioned by the key would sort a hot key's rows in one task.
+    Instead repeated deliveries collapse into one record with a count, records
+    are numbered inside (key, lead, first arrival column) cells, which hold
+    one snapshot's records of one key and date, and each cell is offset by
+    the rows of its key in cells that sort before it, taken from a small cell
+    table.  Each record then expands to its consecutive numbers in bounded
+    chunks spread over tasks.
     """
-    cell = F.struct(F.col(key).alias("k"), F.col(lead).alias("l"))
-    rows = df.withColumn("_cell", cell)
-    cells = rows.groupBy("_cell").agg(F.count(F.lit(1)).alias("_cell_rows"))
-    by_key = Window.partitionBy(F.col("_cell.k")).orderBy(F.col("_cell.l").desc_nulls_last())
-    cells = cells.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum("_cell_rows").over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_cell_rows")
-    in_cell = Window.partitionBy("_cell").orderBy(*[F.col(c).desc() for c in arrival])
-    numbered = rows.withColumn("_local", F.row_number().over(in_cell))
-    return (
-        numbered.join(cells, "_cell")
-        .withColumn(out, (F.col("_before") + F.col("_local")).cast("long"))
-        .drop("_cell", "_before", "_local")
+    first_arrival, rest = arrival[0], list(arrival[1:])
+    others = [c for c in df.columns if c not in record]
+    records = df.groupBy(*record).agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("_copies"))
+    records = records.withColumn("_cell", F.struct(F.col(key).alias("k"), F.col(lead).alias("l"), F.col(first_arrival).alias("a")))
+    cells = records.groupBy("_cell").agg(F.sum("_copies").alias("_cell_rows"))
+    by_key = Window.partitionBy(F.col("_cell.k")).orderBy(F.col("_cell.l").desc_nulls_last(), F.col("_cell.a").desc())
+    cells = cells.select(
+        "_cell",
+        F.coalesce(F.sum("_cell_rows").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_cell_before"),
+    )
+    in_cell = Window.partitionBy("_cell").orderBy(*[F.col(c).desc() for c in rest])
+    numbered = records.withColumn(
+        "_before", F.coalesce(F.sum("_copies").over(in_cell.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    starts = numbered.join(cells, "_cell").select(
+        *df.columns, "_copies", (F.col("_cell_before") + F.col("_before") + 1).cast("long").alias("_start")
+    )
+    pieces = starts.select(
+        *df.columns,
+        "_copies",
+        "_start",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk).cast("long"))).alias("_chunk"),
     )
+    many = F.col("_copies") > chunk
+    spread = pieces.where(many).repartition(*[F.col(c) for c in record], F.col("_chunk")).unionByName(pieces.where(~many))
+    low = F.col("_start") + F.col("_chunk") * chunk
+    high = F.least(low + chunk - 1, F.col("_start") + F.col("_copies") - 1)
+    return spread.select(*df.columns, F.explode(F.sequence(low, high)).alias(out))

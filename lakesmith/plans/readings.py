@@ -109,7 +109,7 @@ def latest_reading_per_id(spark: SparkSession, root: str) -> DataFrame:
 def reading_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every record numbered per entity from newest (1) to oldest."""
     feed = readings(spark, root).select("file_name", "position", "id", "data", "landed_at")
-    numbered = number_newest_first(feed, "id", "data", ARRIVAL, out="version")
+    numbered = number_newest_first(feed, "id", "data", ARRIVAL, RECORD, out="version")
     return numbered.select("file_name", "position", "id", "data", "version")
 
 

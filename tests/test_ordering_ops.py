@@ -29,15 +29,25 @@ def test_numbering_matches_brute_force(spark):
         key = rnd.choice([None, 1, 2, 3, 4242, 4242, 4242])
         date = rnd.choice([None, "2024-01-01", "2024-01-02", "2024-01-03"])
         rows.append((key, date, rnd.randint(0, 5), f"f{rnd.randint(0, 9)}", i))
+    # made-up repeated deliveries: one record eleven more times, others twice
+    rows += [rows[7]] * 11 + rows[100:140]
     df = spark.createDataFrame(rows, "id long, data string, landed_at long, file_name string, position long")
-    got = {r["position"]: r["version"] for r in number_newest_first(df, "id", "data", ["landed_at", "file_name", "position"]).collect()}
+    numbered = number_newest_first(df, "id", "data", ["landed_at", "file_name", "position"], ["file_name", "position"], chunk=4)
+    got = {}
+    for r in numbered.collect():
+        got.setdefault(r["position"], []).append(r["version"])
 
     def order(r):
         return (r[1] is not None, r[1] or "", r[2], r[3], r[4])
 
     for key in {r[0] for r in rows}:
         mine = sorted([r for r in rows if r[0] == key], key=order, reverse=True)
-        assert [got[r[4]] for r in mine] == list(range(1, len(mine) + 1))
+        expected, version = {}, 1
+        for r in mine:
+            expected.setdefault(r[4], []).append(version)
+            version += 1
+        for pos, versions in expected.items():
+            assert sorted(got[pos]) == versions
 
 
 def test_latest_per_key_null_date_loses(spark):
