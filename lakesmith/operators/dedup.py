@@ -65,8 +65,9 @@ def number_newest_first(
     chunks spread over tasks.
     """
     first_arrival, rest = arrival[0], list(arrival[1:])
-    others = [c for c in df.columns if c not in record]
-    records = df.groupBy(*record).agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("_copies"))
+    # copies are equal in every column, so grouping by all of them keeps the
+    # groups of ``record`` and lets a hash aggregate combine them map-side
+    records = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     records = records.withColumn("_cell", F.struct(F.col(key).alias("k"), F.col(lead).alias("l"), F.col(first_arrival).alias("a")))
     cells = records.groupBy("_cell").agg(F.sum("_copies").alias("_cell_rows"))
     by_key = Window.partitionBy(F.col("_cell.k")).orderBy(F.col("_cell.l").desc_nulls_last(), F.col("_cell.a").desc())

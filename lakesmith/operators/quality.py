@@ -63,10 +63,9 @@ def tag_records(
     kept).  Other copies of the first record, and all copies of later records,
     are duplicates.
     """
-    others = [c for c in df.columns if c not in record]
-    records = df.groupBy(*record).agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    ).select(*df.columns, "copies")
+    # copies are equal in every column, so grouping by all of them keeps the
+    # groups of ``record`` and lets a hash aggregate combine them map-side
+    records = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     # Copies share their arrival, so the first arrival per key comes straight
     # from the input rows, combined on the map side.
     firsts = df.groupBy(key).agg(F.min(F.struct(*arrival)).alias("_first"))
