@@ -45,7 +45,7 @@ from lakesmith.operators.quality import (
 )
 from lakesmith.sources.sinks import write_partitions, write_stats
 from lakesmith.sources.tables import ARRIVAL, ORDER_FEED, RECORD, read_table
-from lakesmith.workspace import run_folder
+from lakesmith.workspace import run_folder, shared_root
 
 YEAR_RANGE = (2020, 2025)
 MONTH_RANGE = (1, 12)
@@ -167,9 +167,9 @@ def run_audited_orders(
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if check_contract:
         raise_on_first_failure(first_failure(violation_counts(contract_input(feed), order_contract())).first())
-    tagged = tag_orders(feed)
-    if spark.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint()
+    shared_root(spark)
+    # ledger, audit, gate and write must see the same tags: cut the lineage once
+    tagged = tag_orders(feed).checkpoint()
     audit = audit_rows(tagged, DUPLICATE, order_rules(), _run_at(started), limit_pct)
     audit.write.mode("append").parquet(audit_path)
     enforce_gate(gate_verdict(quality_summary(tagged), limit_pct).first())

@@ -20,6 +20,7 @@ from lakesmith.operators.dedup import latest_per_key, newest_first_order, number
 from lakesmith.operators.ordinal import rank_descending
 from lakesmith.sources.sinks import replace_parquet
 from lakesmith.sources.tables import ARRIVAL, READING_LOG, RECORD, read_table
+from lakesmith.workspace import shared_root
 
 TRUSTED_COLUMNS = ("id", "valor", "data")
 
@@ -74,8 +75,9 @@ def run_trusted_readings(feed: DataFrame, output_path: str) -> DataFrame:
     the trusted Parquet table.  Raises ``TrustedValidationFailed`` and writes
     nothing when any check fails.  Returns the written table."""
     spark = feed.sparkSession
-    candidates = trusted_candidates(feed)
-    candidates = candidates.checkpoint() if _has_checkpoint_dir(spark) else candidates
+    shared_root(spark)
+    # validation and the write must see the same rows: cut the lineage once
+    candidates = trusted_candidates(feed).checkpoint()
     n_failures = trusted_failures(candidates).count()
     if n_failures:
         raise TrustedValidationFailed(n_failures)
@@ -83,10 +85,6 @@ def run_trusted_readings(feed: DataFrame, output_path: str) -> DataFrame:
     return spark.read.parquet(output_path)
 
 
-def _has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir())
-
-
 # Queries over the reading feed -------------------------------------------------
 
 
