@@ -59,9 +59,10 @@ def number_newest_first(
     A window partitioned by the key would sort a hot key's rows in one task.
     Instead repeated deliveries collapse into one record with a count, records
     are numbered inside (key, lead, first arrival column) cells, which hold
-    one snapshot's records of one key and date, and each cell is offset by
-    the rows of its key in cells that sort before it, taken from a small cell
-    table.  Each record then expands to its consecutive numbers in bounded
+    one snapshot's records of one key and date.  Each cell is offset by the
+    rows of its key on earlier-sorting dates (a window per key over one row
+    per date) plus the rows of its key and date in later snapshots (a window
+    per key and date over its snapshot cells).  Each record then expands to its consecutive numbers in bounded
     chunks spread over tasks.
     """
     first_arrival, rest = arrival[0], list(arrival[1:])
@@ -70,11 +71,21 @@ def number_newest_first(
     records = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     records = records.withColumn("_cell", F.struct(F.col(key).alias("k"), F.col(lead).alias("l"), F.col(first_arrival).alias("a")))
     cells = records.groupBy("_cell").agg(F.sum("_copies").alias("_cell_rows"))
-    by_key = Window.partitionBy(F.col("_cell.k")).orderBy(F.col("_cell.l").desc_nulls_last(), F.col("_cell.a").desc())
+    earlier = Window.unboundedPreceding
+    # rows of the key on earlier-sorting dates: a window per key over one row
+    # per (key, date), bounded by the calendar
+    days = cells.groupBy(F.col("_cell.k").alias("_k"), F.col("_cell.l").alias("_l")).agg(F.sum("_cell_rows").alias("_day_rows"))
+    by_key = Window.partitionBy("_k").orderBy(F.col("_l").desc_nulls_last())
+    days = days.select("_k", "_l", F.coalesce(F.sum("_day_rows").over(by_key.rowsBetween(earlier, -1)), F.lit(0)).alias("_day_before"))
+    # rows of the same key and date in later-landed snapshots
+    by_day = Window.partitionBy(F.col("_cell.k"), F.col("_cell.l")).orderBy(F.col("_cell.a").desc())
     cells = cells.select(
         "_cell",
-        F.coalesce(F.sum("_cell_rows").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_cell_before"),
+        F.coalesce(F.sum("_cell_rows").over(by_day.rowsBetween(earlier, -1)), F.lit(0)).alias("_in_day_before"),
     )
+    cells = cells.join(
+        days, F.col("_cell.k").eqNullSafe(F.col("_k")) & F.col("_cell.l").eqNullSafe(F.col("_l"))
+    ).select("_cell", (F.col("_day_before") + F.col("_in_day_before")).alias("_cell_before"))
     in_cell = Window.partitionBy("_cell").orderBy(*[F.col(c).desc() for c in rest])
     numbered = records.withColumn(
         "_before", F.coalesce(F.sum("_copies").over(in_cell.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
