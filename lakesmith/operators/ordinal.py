@@ -46,6 +46,7 @@ def value_positions(
     buckets: int | None = None,
     accuracy: int = DEFAULT_ACCURACY,
     cuts: dict[str, list] | None = None,
+    ranks: dict[str, list[int]] | None = None,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Distinct non-null values with ``rows`` and ``before`` (rows ordered before).
 
@@ -94,6 +95,21 @@ def value_positions(
             offs[b] = acc
             acc += sizes[b]
         offsets[g] = offs
+    if ranks is not None:
+        wanted = []
+        for g, rs in ranks.items():
+            offs = offsets.get(g)
+            if offs is None:
+                continue
+            sizes = [per_group.get(g, {}).get(b, 0) for b in range(len(offs))]
+            for r in rs:
+                for b, (o, n) in enumerate(zip(offs, sizes)):
+                    if o < r <= o + n:
+                        wanted.append((g, b))
+        keep = F.lit(False)
+        for g, b in sorted(set(wanted)):
+            keep = keep | ((F.col("_group") == g) & (F.col("_bucket") == b))
+        counts = counts.where(keep)
     offset_map = F.create_map(
         *[x for g, offs in offsets.items() for x in (F.lit(g), F.array(*[F.lit(o).cast("long") for o in offs]))]
     )

@@ -78,7 +78,6 @@ def _exact_quartiles(df: DataFrame, columns: Mapping[str, Column], counts: dict[
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), c.alias("x")) for n, c in columns.items()]))
     )
-    positions, _ = value_positions(long, "x", group="column_name", cuts=cuts)
     wanted: dict[tuple[str, int], float | None] = {}
     for name in columns:
         n = counts.get(name, 0)
@@ -89,6 +88,10 @@ def _exact_quartiles(df: DataFrame, columns: Mapping[str, Column], counts: dict[
                 wanted[(name, min(lo + 2, n))] = None
     if not wanted:
         return {}
+    ranks: dict[str, list[int]] = {}
+    for name, rank in wanted:
+        ranks.setdefault(name, []).append(rank)
+    positions, _ = value_positions(long, "x", group="column_name", cuts=cuts, ranks=ranks)
     cond = F.lit(False)
     for name, rank in wanted:
         cond = cond | (
