@@ -221,7 +221,10 @@ def order_contract_failures(spark: SparkSession, root: str) -> DataFrame:
 
 def order_rule_tags(spark: SparkSession, root: str) -> DataFrame:
     """Every in-scope row with the first rule that discards it, or NULL."""
-    return expand_tags(tag_orders(orders(spark, root)), DUPLICATE, ["file_name", "position", "id_pedido"])
+    shared_root(spark)
+    # the tag rows and the rebuilt extra copies read the same tagged records
+    tagged = tag_orders(orders(spark, root)).checkpoint()
+    return expand_tags(tagged, DUPLICATE, ["file_name", "position", "id_pedido"])
 
 
 def order_discard_ledger(spark: SparkSession, root: str) -> DataFrame:
