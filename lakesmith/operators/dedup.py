@@ -99,8 +99,10 @@ def number_newest_first(
         "_start",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk).cast("long"))).alias("_chunk"),
     )
-    many = F.col("_copies") > chunk
-    spread = pieces.where(many).repartition(*[F.col(c) for c in record], F.col("_chunk")).unionByName(pieces.where(~many))
+    # one shuffle by (record, chunk) spreads the chunks of a heavily repeated
+    # record over tasks; splitting the rows instead would compute the windows
+    # above twice
+    spread = pieces.repartition(*[F.col(c) for c in record], F.col("_chunk"))
     low = F.col("_start") + F.col("_chunk") * chunk
     high = F.least(low + chunk - 1, F.col("_start") + F.col("_copies") - 1)
     return spread.select(*df.columns, F.explode(F.sequence(low, high)).alias(out))
