@@ -21,6 +21,7 @@ BLOCK_BYTES = 1 << 20
 _TABLE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _TABLE[ord("A") : ord("Z") + 1] = _TABLE[ord("a") : ord("z") + 1]
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
+_IS_BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
@@ -80,8 +81,11 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], dtype=kind)[texts.offset : texts.offset + len(texts) + 1]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of ``texts``, which hold no nulls (see ``filled``)."""
+def split_words(texts: pa.Array, at_signs: bool = False) -> Words:
+    """The words of ``texts``, which hold no nulls (see ``filled``).
+
+    With ``at_signs`` all ASCII characters but letters and digits separate words.
+    """
     offsets = _offsets(texts).astype(np.int64)
     source = texts.buffers()[2]
     data = np.frombuffer(source, dtype=np.uint8)[offsets[0] : offsets[-1]] if source else np.zeros(0, np.uint8)
@@ -89,7 +93,7 @@ def split_words(texts: pa.Array) -> Words:
     powers, _ = _base_powers(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_TABLE[data] * powers[: len(data)], out=sums[1:])
-    inside = ~_IS_SPACE[data]
+    inside = ~(_IS_BREAK if at_signs else _IS_SPACE)[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     begins, ends = inside.copy(), inside.copy()
@@ -120,3 +124,12 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         runs[more] = mix(runs[more] * np.uint64(_BASE) + words.hashes[more + step])
     keep = (at + size <= end) | ((at == begin) & (end - begin < size))
     return runs[keep], np.concatenate([[0], np.cumsum(keep)])[words.first]
+
+
+def runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words of one text, given its word hashes."""
+    n = max(len(hashes) - size + 1, 0)
+    found = hashes[:n].copy()
+    for step in range(1, size):
+        found = mix(found * np.uint64(_BASE) + hashes[step : step + n])
+    return found
