@@ -14,9 +14,9 @@ these links.
 4. Confirmed links are joined to components by large-star and small-star.
 
 A bucket may hold a large share of all classes, so its pairs are never listed.
-Each round links the members of a bucket to one member, its hub.  Once most of
-a bucket is in one component, the members outside it are compared with all
-others, which leaves no candidate pair between two components unseen.
+First each member is linked to one member of its bucket, the hub, which brings
+most of a bucket into one component.  What is left between components is
+compared in blocks of members, so that no candidate pair stays unseen.
 """
 
 from __future__ import annotations
@@ -40,9 +40,10 @@ BANDS = 30
 BAND_MINIMA = 5
 #: Estimates from 150 minima stray by 0.033 (one standard deviation) at a similarity of 0.8.
 ESTIMATE_SLACK = 0.17
-#: Pairs left to compare, per bucket member, at which rounds with hubs end.
-PAIRS_PER_MEMBER = 2
-HUB_ROUNDS = 8
+#: Another round of hubs is worth it while more pairs than this, per bucket member, lie between components.
+PAIRS_PER_MEMBER = 32
+#: Bucket members that are compared with each other at once (some 80 KB).
+BLOCK_MEMBERS = 128
 #: Hashes that one pass of the minima holds, sized for a core's cache.
 SLICE = 1 << 14
 
@@ -86,35 +87,32 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document: n_shingles, digest (of its set), bands and minima; null where the set is empty."""
+    """Per document: n_shingles, digest (of its set) and minima; null where the set is empty."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"], shingle_words))
             full = [k for k, s in enumerate(sets) if len(s)]
-            digests, bands, lows = ([None] * len(sets) for _ in range(3))
+            digests, lows = [None] * len(sets), [None] * len(sets)
             found = minima([sets[k] for k in full], BANDS * BAND_MINIMA)
             for k, row in zip(full, found):
                 digests[k] = hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest()
-                bands[k] = row.tobytes()
-                lows[k] = (row & 0xFF).astype(np.uint8).tobytes()
+                lows[k] = row.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.binary()), pa.array(lows, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "bands", "minima"],
+                [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), pa.array(lows, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "minima"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        prints, "doc_id long, n_shingles long, digest binary, bands binary, minima binary"
+        prints, "doc_id long, n_shingles long, digest binary, minima binary"
     )
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """Rows (bucket, node) of the buckets that hold several classes."""
+    """Rows (bucket, band, node) of the buckets that hold several classes."""
     width = 4 * BAND_MINIMA
-    keys = F.array(
-        *[F.xxhash64(F.lit(b), F.substring("bands", b * width + 1, width)) for b in range(BANDS)]
-    )
-    rows = classes.select(F.explode(keys).alias("bucket"), "node")
+    keys = F.array(*[F.xxhash64(F.lit(b), F.substring("minima", b * width + 1, width)) for b in range(BANDS)])
+    rows = classes.select(F.posexplode(keys).alias("band", "bucket"), "node")
     shared = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     return rows.join(shared.where("low < high").select("bucket"), "bucket")
 
@@ -126,7 +124,7 @@ def _similar(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFr
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (
-                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("a", "b")
+                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in ("a", "b")
             )
             keep = pa.array((left == right).mean(axis=1) >= least)
             yield batch.select(["u", "v"]).filter(keep)
@@ -155,13 +153,18 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarit
     )
 
 
-def _placed(members: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Bucket members with their component so far, in buckets that hold several."""
-    if components is None:
-        return members.withColumn("component", F.col("node"))
+def _placed(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that lie in several components, with their own
+    component, the bucket's largest (main), its size and its pairs between components."""
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(mixed.where("low < high").select("bucket"), "bucket")
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.sum("n").alias("size"),
+        F.sum(F.col("n") * F.col("n")).alias("inside"),
+        F.max(F.struct("n", "component"))["component"].alias("main"),
+    )
+    between = (F.col("size") * F.col("size") - F.col("inside")) / 2
+    return placed.join(buckets.select("bucket", "size", "main", between.alias("between")).where("between > 0"), "bucket")
 
 
 def _hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
@@ -173,18 +176,45 @@ def _hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.greatest("node", "hub.node").alias("u"), F.least("node", "hub.node").alias("v")).distinct()
 
 
-def _crossing_pairs(placed: DataFrame, sizes: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members in different components: those outside
-    its largest component with every other member."""
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
-    outside = placed.join(main, "bucket").where("component <> main")
-    outside = outside.select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    return (
-        outside.join(placed, "bucket")
-        .where("component <> of_a")
-        .select(F.greatest("node", "a").alias("u"), F.least("node", "a").alias("v"))
-        .distinct()
+def _similar_between(placed: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (u, v) of a bucket's members in different components whose minima agree often enough.
+
+    Members are dealt to blocks, those of the main component apart, and every
+    two blocks meet but two of the main component.  A pair that shares several
+    buckets is given by the one of its first common band.
+    """
+    least = similarity - ESTIMATE_SLACK
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_MEMBERS)) * 2 + (F.col("component") != F.col("main")).cast("int")
+    blocks_ = (
+        placed.join(sketches, "node")
+        .groupBy("bucket", "band", block.alias("block"))
+        .agg(F.collect_list(F.struct("node", "component", "minima")).alias("members"))
     )
+    met = blocks_.alias("a").join(blocks_.alias("b"), "bucket").where("a.block <= b.block and (a.block % 2 = 1 or b.block % 2 = 1)")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            us, vs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            sides = []
+            for side in ("a", "b"):
+                column = batch[side]
+                node, component, lows = column.flatten().flatten()
+                edges = column.offsets.to_numpy() - column.offsets[0].as_py()
+                rows = np.frombuffer(b"".join(lows.to_pylist()), np.uint32).reshape(len(lows), -1)
+                sides.append((edges, node.to_numpy(), component.to_numpy(), rows))
+            for k, (band, same) in enumerate(zip(batch["band"].to_pylist(), batch["same"].to_pylist())):
+                (n1, c1, r1), (n2, c2, r2) = (tuple(x[e[k] : e[k + 1]] for x in rest) for e, *rest in sides)
+                equal = r1[:, None, :] == r2[None, :, :]
+                first = equal.reshape(len(n1), len(n2), BANDS, BAND_MINIMA).all(axis=3).argmax(axis=2)
+                keep = (equal.mean(axis=2) >= least) & (first == band) & (c1[:, None] != c2[None, :])
+                i, j = np.nonzero(np.triu(keep) if same else keep)
+                us.append(np.maximum(n1[i], n2[j]))
+                vs.append(np.minimum(n1[i], n2[j]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(us)), pa.array(np.concatenate(vs))], ["u", "v"])
+
+    return met.select(
+        "a.band", F.expr("a.block = b.block").alias("same"), F.col("a.members").alias("a"), F.col("b.members").alias("b")
+    ).mapInArrow(compare, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -200,33 +230,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     prints = fingerprints(docs, shingle_words).checkpoint()
     sets = prints.where("digest is not null and doc_id is not null")
     classes = sets.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    firsts = sets.join(classes, "digest").where("doc_id = node")
-    sketches = firsts.select("node", "bands", "minima")
+    sketches = sets.join(classes, "digest").where("doc_id = node").select("node", "minima")
     members = _buckets(sketches).checkpoint()
     nodes = members.select("node").distinct()
-    sketches = sketches.select("node", "minima").join(nodes, "node").checkpoint()
+    sketches = sketches.join(nodes, "node").checkpoint()
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node").checkpoint()
 
-    links, components = None, None
-    for turn in range(HUB_ROUNDS + 1):
-        placed = _placed(members, components).checkpoint()
-        sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        buckets = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"))
-        total = buckets.agg(F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2).alias("pairs")).first()
-        if not total["members"]:
-            break
-        last = total["pairs"] <= PAIRS_PER_MEMBER * total["members"] or turn == HUB_ROUNDS
-        pairs = _crossing_pairs(placed, sizes) if last else _hub_pairs(placed, turn)
-        found = _confirmed(_similar(pairs, sketches, similarity), texts, shingle_words, similarity)
+    placed, turn, links, components = members.withColumn("component", F.col("node")), 0, None, None
+    while True:
+        similar = _similar(_hub_pairs(placed, turn), sketches, similarity)
+        found = _confirmed(similar, texts, shingle_words, similarity).checkpoint()
         links = found if links is None else links.unionByName(found)
-        links = links.checkpoint()
         components = connected_components(links)
-        if last:
+        placed = _placed(members, components).checkpoint()
+        left = placed.agg(F.count(F.lit(1)).alias("members"), F.sum(F.col("between") / F.col("size")).alias("pairs")).first()
+        if not left["members"] or left["pairs"] <= PAIRS_PER_MEMBER * left["members"] or found.count() < left["members"] / 100:
             break
+        turn += 1
+    if left["members"]:
+        similar = _similar_between(placed, sketches, similarity)
+        links = links.unionByName(_confirmed(similar, texts, shingle_words, similarity))
+        components = connected_components(links)
 
-    groups = classes if components is None else classes.join(components, "node", "left")
-    component = F.col("node") if components is None else F.coalesce("component", "node")
-    groups = groups.select("digest", component.alias("component_id"))
+    groups = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (
         prints.select("doc_id", "n_shingles", "digest")
