@@ -41,8 +41,14 @@ def _text_key() -> list[Column]:
     ]
 
 
+def _first() -> Column:
+    return F.min(F.struct(*ORDER)).alias("first")
+
+
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
+    """The words of a line; without tabs and the like a cut at every space will do, which is faster."""
+    plain = F.array_remove(F.split(line, " "), "")
+    return F.when(line.rlike(r"[\x09-\x0D]"), F.regexp_extract_all(line, F.lit(WORD), F.lit(0))).otherwise(plain)
 
 
 def _halves() -> Column:
@@ -79,10 +85,10 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(keys.where("low < high").select(key), key)
 
 
-def _edited_lines(classes: DataFrame, texts: DataFrame) -> DataFrame:
+def _edited_lines(all_lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Hashes (h1, h2) of the lines that an earlier line is one edit away from."""
-    halves = classes.where("halves is not null").select(*LINE, "first", F.explode("halves").alias("half"))
-    possible = _shared(halves, "half").select(*LINE, "first").distinct()
+    halves = all_lines.select("h1", F.explode("halves").alias("half"))
+    possible = all_lines.join(_shared(halves, "half").select("h1").distinct(), "h1").groupBy(*LINE).agg(_first())
     places = possible.groupBy(*[F.col(f"first.{c}").alias(c) for c in TEXT_KEY]).agg(
         F.collect_list(F.struct("first", *LINE)).alias("places")
     )
@@ -155,11 +161,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         )
         .checkpoint()
     )
-    classes = lines.groupBy(*LINE).agg(
-        F.min(F.struct(*ORDER)).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("halves").alias("halves")
-    )
-    edited = _edited_lines(classes, texts).withColumn("edited", F.lit(True))
-    repeated = classes.select(*LINE, "first", "copies").join(edited, LINE, "left").where("copies > 1 or edited")
+    edited = _edited_lines(lines, texts).withColumn("edited", F.lit(True))
+    classes = lines.groupBy(*LINE).agg(_first(), F.count(F.lit(1)).alias("copies"))
+    repeated = classes.join(edited, LINE, "left").where("copies > 1 or edited")
     gone = (
         lines.select(*ORDER, *LINE)
         .join(repeated, LINE)
