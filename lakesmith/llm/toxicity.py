@@ -5,8 +5,9 @@ increasing thresholds cut the scale into grades, so that all grades share the
 weights: P(grade > k) = sigmoid(score - threshold k).  The sum of these chances
 is the expected severity.
 
-Features are words and their beginnings, hashed into buckets.  Only those that
-toxic and other documents of the sample have most unequally often are used.
+Features are the words that toxic and other documents of the sample have most
+unequally often, known by 64-bit hashes, so that no rare word hides behind
+another.
 """
 
 from __future__ import annotations
@@ -24,62 +25,52 @@ from lakesmith.llm.words import Words, blocks, filled, mix, split_words
 from lakesmith.sources.tables import read_table
 from lakesmith.workspace import shared_root
 
-BUCKETS = 1 << 18
-BEGINNINGS = (4, 5, 6, 7, 8)
-#: Features in use, and labelled documents to learn from, at most.
-FEATURES = 1024
+#: Words in use, and labelled documents to learn from, at most.
+FEATURES = 256
 SAMPLE = 16_384
+#: Words count as telling from this many uses per toxic or per other text, three at least.
+SUPPORT = 0.01
+#: Toxic texts have a typical feature this many times as often as others.
+TYPICAL = 20
 GRADES = 3
-STEPS = 800
-BATCH = 256
-RATE = 0.05
+STEPS = 400
+RATE = 0.1
 DECAY = 1e-4
 
 
-def _buckets(words: Words, at: np.ndarray) -> np.ndarray:
-    """Feature buckets of the words at ``at``, a row each; a beginning longer than the word repeats the word's own."""
-    begin, end = words.begin[at], words.end[at]
-    found = [words.hashes[at]]
-    for n in BEGINNINGS:
-        cut = mix(words.stretch(begin, np.minimum(begin + n, end)) + np.uint64(n))
-        found.append(np.where(end - begin > n, cut, found[0]))
-    return (np.column_stack(found) % np.uint64(BUCKETS)).astype(np.int64)
-
-
-def _distinct_words(texts: pa.Array) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray]]:
-    """Per block: its number of texts, words, distinct words and which of them each word is."""
+def _word_blocks(texts: pa.Array) -> Iterator[tuple[int, Words]]:
     for begin, end in blocks(texts):
-        words = split_words(texts.slice(begin, end - begin), at_signs=True)
-        _, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
-        yield end - begin, words, first, kind
+        yield end - begin, split_words(texts.slice(begin, end - begin), at_signs=True)
 
 
 def vectors(texts: pa.Array, features: np.ndarray) -> np.ndarray:
-    """One row per text: the logarithm of one plus each feature's count."""
-    column = np.full(BUCKETS, -1)
-    column[features] = np.arange(len(features))
+    """One row per text: the logarithm of one plus each feature's count; ``features`` are sorted hashes."""
     parts = [np.zeros((0, len(features)), dtype=np.float32)]
-    for n, words, first, kind in _distinct_words(texts):
-        columns = column[_buckets(words, first)]
-        columns[:, 1:][columns[:, 1:] == columns[:, :1]] = -1
-        bearing = np.flatnonzero((columns >= 0).any(axis=1)[kind])
-        text, columns = words.text_of()[bearing], columns[kind[bearing]]
-        used = columns >= 0
-        cells = (text[:, None] * len(features) + columns)[used]
-        counts = np.bincount(cells, minlength=n * len(features)).reshape(n, -1)
-        parts.append(np.log1p(counts).astype(np.float32))
+    for n, words in _word_blocks(texts):
+        column = np.minimum(np.searchsorted(features, words.hashes), len(features) - 1)
+        used = features[column] == words.hashes
+        cells = words.text_of()[used] * len(features) + column[used]
+        parts.append(np.log1p(np.bincount(cells, minlength=n * len(features)).reshape(n, -1)).astype(np.float32))
     return np.concatenate(parts)
 
 
 @dataclass
 class OrdinalModel:
     features: np.ndarray
+    typical: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
     def exceeds(self, texts: pa.Array) -> np.ndarray:
         """Per text the chances that its grade lies above 0, 1, ..."""
-        return _above(vectors(texts, self.features) @ self.weights, self.thresholds)
+        x = with_amounts(vectors(texts, self.features), self.typical)
+        return _above(x @ self.weights, self.thresholds)
+
+
+def with_amounts(x: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """Add whether a text has 1, 2, 4 or 8 uses of typically toxic words: one may be chance, a second tells more than a tenth."""
+    uses = np.expm1(x[:, typical]).sum(axis=1)
+    return np.column_stack([x, uses[:, None] > np.array([1, 2, 4, 8]) - 0.5]).astype(np.float32)
 
 
 def _above(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -91,22 +82,19 @@ def fit(x: np.ndarray, grades: np.ndarray, levels: int) -> tuple[np.ndarray, np.
 
     A grade's chance is P(above the threshold below it) - P(above its own).
     """
-    random = np.random.default_rng(5)
     model = np.zeros(x.shape[1] + levels - 1)
     model[x.shape[1]] = 2.0
     slow, fast = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, STEPS + 1):
-        rows = random.integers(len(grades), size=BATCH)
-        part, grade = x[rows].astype(np.float64), grades[rows]
         weights, thresholds = model[: x.shape[1]], _thresholds(model[x.shape[1] :])
-        above = np.column_stack([np.ones(BATCH), _above(part @ weights, thresholds), np.zeros(BATCH)])
-        k = np.arange(BATCH)
-        upper, lower = above[k, grade], above[k, grade + 1]
+        above = np.column_stack([np.ones(len(x)), _above(x @ weights.astype(np.float32), thresholds), np.zeros(len(x))])
+        k = np.arange(len(x))
+        upper, lower = above[k, grades], above[k, grades + 1]
         chance = np.maximum(upper - lower, 1e-9)
         up, down = upper * (1 - upper) / chance, lower * (1 - lower) / chance
         slope = np.zeros_like(model)
-        slope[: x.shape[1]] = -part.T @ (up - down) / BATCH + DECAY * weights
-        by_threshold = np.array([(up[grade == t + 1].sum() - down[grade == t].sum()) / BATCH for t in range(levels - 1)])
+        slope[: x.shape[1]] = -x.T @ (up - down).astype(np.float32) / len(x) + DECAY * weights
+        by_threshold = np.array([(up[grades == t + 1].sum() - down[grades == t].sum()) / len(x) for t in range(levels - 1)])
         # thresholds are sums of positive steps after the first
         later = np.cumsum(by_threshold[::-1])[::-1]
         slope[x.shape[1] :] = later
@@ -121,38 +109,41 @@ def _thresholds(steps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([steps[:1], np.exp(steps[1:])]))
 
 
-def telling_features(texts: DataFrame) -> np.ndarray:
-    """The buckets that toxic and other texts (text, toxic) have most unequally often, by the chi-square measure."""
+def telling_words(texts: DataFrame) -> np.ndarray:
+    """Hashes of the words that toxic and other texts (text, toxic) use most unequally, by the chi-square measure.
+
+    Uses count once per preceding word: what stands in many copies of a text counts as one use.
+    """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, BUCKETS), dtype=np.int64)
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic, done = batch["toxic"].to_numpy(), 0
-            for n, words, first, kind in _distinct_words(filled(batch["text"])):
-                cells = words.text_of()[:, None] * BUCKETS + _buckets(words, first)[kind]
-                text, bucket = np.divmod(np.unique(cells), BUCKETS)
-                for label in (0, 1):
-                    seen[label] += np.bincount(bucket[toxic[done + text] == label], minlength=BUCKETS)
+            for n, words in _word_blocks(filled(batch["text"])):
+                before = np.concatenate([[0], words.hashes[:-1]]).astype(np.uint64)
+                label = toxic[done + words.text_of()]
                 done += n
-        some = np.flatnonzero(seen.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[0, some]), pa.array(seen[1, some])], ["bucket", "clean", "toxic"])
+                _, first = np.unique(mix(before + label.astype(np.uint64)) ^ words.hashes, return_index=True)
+                columns = [pa.array(c[first]) for c in (words.hashes.view(np.int64), before.view(np.int64), label.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "before", "toxic"])
 
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.uint64)
     both = F.col("clean") + F.col("toxic")
     expected = both * toxic / (clean + toxic)
     unequal = F.pow(F.col("toxic") - expected, 2) / (expected * (1 - both / (clean + toxic + 1)))
     top = (
-        texts.mapInArrow(counted, "bucket long, clean long, toxic long")
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .orderBy(unequal.desc(), "bucket")
+        texts.mapInArrow(used, "word long, before long, toxic int")
+        .distinct()
+        .groupBy("word")
+        .agg(F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic"))
+        .where((F.col("toxic") >= max(3, SUPPORT * toxic)) | (F.col("clean") >= max(3, SUPPORT * clean)))
+        .orderBy(unequal.desc(), "word")
         .limit(FEATURES)
         .collect()
     )
-    return np.array(sorted(r["bucket"] for r in top))
+    return np.sort(np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> OrdinalModel | None:
@@ -171,7 +162,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Or
         .limit(sample)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
-    features = telling_features(texts)
+    features = telling_words(texts)
     if not len(features):
         return None
 
@@ -183,11 +174,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Or
     table = texts.mapInArrow(rows, "toxic int, x binary").toArrow()
     x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float16).reshape(table.num_rows, -1).astype(np.float32)
     toxic = table["toxic"].to_numpy() == 1
-    often = x[toxic].mean(axis=0) > 2 * x[~toxic].mean(axis=0)
-    typical = x[:, often].sum(axis=1)
-    cuts = np.quantile(typical[toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
-    grades = np.where(toxic, 1 + np.searchsorted(cuts, typical, side="left"), 0)
-    return OrdinalModel(features, *fit(x, grades, GRADES))
+    in_toxic, in_clean = (x[toxic] > 0).sum(axis=0), (x[~toxic] > 0).sum(axis=0)
+    typical = in_toxic / toxic.sum() > TYPICAL * (in_clean + 0.5) / (~toxic).sum()
+    amount = x[:, typical].sum(axis=1)
+    cuts = np.quantile(amount[toxic], np.arange(1, GRADES - 1) / (GRADES - 1))
+    grades = np.where(toxic, 1 + np.searchsorted(cuts, amount, side="left"), 0)
+    return OrdinalModel(features, typical, *fit(with_amounts(x, typical), grades, GRADES))
 
 
 def with_severity(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
