@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.llm.mixing import WORD
+from lakesmith.llm.semi_joins import with_partner
 from lakesmith.sources.tables import read_table
 from lakesmith.workspace import shared_root
 
@@ -82,20 +83,28 @@ def within_one_edit(a: Column, b: Column) -> Column:
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs with several lines."""
     keys = rows.groupBy(key).agg(F.min("h1").alias("low"), F.max("h1").alias("high"))
-    return rows.join(keys.where("low < high").select(key), key)
+    return with_partner(rows, keys.where("low < high"), key)
+
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line's place, words and hashes."""
+    return (
+        texts.select(*TEXT_KEY, F.posexplode("lines").alias("position", "line"))
+        .select(*ORDER, _words(F.col("line")).alias("words"))
+        .where(F.size("words") >= MIN_WORDS)
+        .select(*ORDER, "words", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"))
+    )
 
 
 def _edited_lines(all_lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Hashes (h1, h2) of the lines that an earlier line is one edit away from."""
     halves = all_lines.select("h1", F.explode("halves").alias("half"))
-    possible = all_lines.join(_shared(halves, "half").select("h1").distinct(), "h1").groupBy(*LINE).agg(_first())
-    places = possible.groupBy(*[F.col(f"first.{c}").alias(c) for c in TEXT_KEY]).agg(
-        F.collect_list(F.struct("first", *LINE)).alias("places")
-    )
+    possible = with_partner(all_lines, _shared(halves, "half").select("h1").distinct(), "h1").groupBy(*LINE).agg(_first()).checkpoint()
     lines = (
-        texts.join(places, TEXT_KEY)
-        .select(F.explode(F.transform("places", lambda p: F.struct(p["first"].alias("first"), p["h1"].alias("h1"), p["h2"].alias("h2"), F.element_at("lines", p["first"]["position"] + 1).alias("line")))).alias("l"))
-        .select("l.first", "l.h1", "l.h2", _words(F.col("l.line")).alias("words"))
+        with_partner(_hashed_lines(texts), possible.select("h1").distinct(), "h1")
+        .join(possible, LINE)
+        .where(F.struct(*ORDER) == F.col("first"))
+        .select(*LINE, "first", "words")
         .checkpoint()
     )
 
@@ -148,19 +157,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     shared_root(docs.sparkSession)
     texts = docs.select(*_text_key(), F.split("text", "\n").alias("lines"))
-    n = F.size("words")
-    lines = (
-        texts.select(*TEXT_KEY, F.posexplode("lines").alias("position", "line"))
-        .select(*ORDER, _words(F.col("line")).alias("words"))
-        .where(n >= MIN_WORDS)
-        .select(
-            *ORDER,
-            F.xxhash64("words").alias("h1"),
-            F.xxhash64(F.lit(1), "words").alias("h2"),
-            F.when(n >= MIN_EDIT_WORDS, _halves()).alias("halves"),
-        )
-        .checkpoint()
-    )
+    halves = F.when(F.size("words") >= MIN_EDIT_WORDS, _halves())
+    lines = _hashed_lines(texts).select(*ORDER, *LINE, halves.alias("halves")).checkpoint()
     edited = _edited_lines(lines, texts).withColumn("edited", F.lit(True))
     classes = lines.groupBy(*LINE).agg(_first(), F.count(F.lit(1)).alias("copies"))
     repeated = classes.join(edited, LINE, "left").where("copies > 1 or edited")
