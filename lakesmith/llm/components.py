@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakesmith.workspace import shared_root
 
+LINKS_PER_TASK = 100_000
+
 
 def _pairs(rows: DataFrame) -> DataFrame:
     """Each pair of different nodes once, the larger node as u."""
@@ -41,6 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         mark = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if mark == before or not mark[0]:
             break
+        # few links need few tasks
+        now = now.coalesce(1 + mark[0] // LINKS_PER_TASK)
         before, now = mark, _small_star(_large_star(now)).checkpoint()
     roots = now.select(F.col("v").alias("node")).distinct()
     return now.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(

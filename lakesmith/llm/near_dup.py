@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.llm.components import connected_components
+from lakesmith.llm.semi_joins import with_partner
 from lakesmith.llm.words import blocks, filled, shingles, split_words
 from lakesmith.sources.tables import read_table
 from lakesmith.workspace import shared_root
@@ -114,7 +115,7 @@ def _buckets(classes: DataFrame) -> DataFrame:
     keys = F.array(*[F.xxhash64(F.lit(b), F.substring("minima", b * width + 1, width)) for b in range(BANDS)])
     rows = classes.select(F.posexplode(keys).alias("band", "bucket"), "node")
     shared = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    return rows.join(shared.where("low < high").select("bucket"), "bucket")
+    return with_partner(rows, shared.where("low < high"), "bucket")
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
@@ -233,8 +234,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     sketches = sets.join(classes, "digest").where("doc_id = node").select("node", "minima")
     members = _buckets(sketches).checkpoint()
     nodes = members.select("node").distinct()
-    sketches = sketches.join(nodes, "node").checkpoint()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node").checkpoint()
+    sketches = with_partner(sketches, nodes, "node").checkpoint()
+    texts = with_partner(docs.select(F.col("doc_id").alias("node"), "text"), nodes, "node").checkpoint()
 
     placed, turn, links, components = members.withColumn("component", F.col("node")), 0, None, None
     while True:
