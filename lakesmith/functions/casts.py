@@ -1,7 +1,8 @@
 """Casts with SQL-engine semantics and sorts with NULLs last.
 
 A projection of raw fields casts them strictly: fractional numbers round to
-the nearest integer (2.7 becomes 3) instead of truncating, and text that is
+the nearest integer (2.7 becomes 3; a double halfway goes to the even one, a
+decimal or text halfway away from zero) instead of truncating, and text that is
 not a number fails the job (ANSI mode).  Contracts use ``try_cast`` instead
 and count a non-null value that does not survive the cast as a violation.
 """
@@ -19,11 +20,13 @@ _INTEGRAL = ("tinyint", "smallint", "int", "integer", "bigint", "long")
 
 def strict_cast(c: Column, source: T.DataType, target: str) -> Column:
     """Cast ``c`` (of type ``source``) to ``target``, rounding fractional
-    numbers to integers half away from zero; invalid text raises."""
-    if target in _INTEGRAL and isinstance(source, T.FloatType | T.DoubleType | T.DecimalType):
+    numbers to integers; invalid text raises."""
+    if target in _INTEGRAL and isinstance(source, T.FloatType | T.DoubleType):
+        return F.bround(c).cast(target)
+    if target in _INTEGRAL and isinstance(source, T.DecimalType):
         return F.round(c).cast(target)
     if target in _INTEGRAL and isinstance(source, T.StringType):
-        return c.cast("double").cast("decimal(38,18)").cast("decimal(38,0)").cast(target)
+        return c.cast("decimal(38,18)").cast("decimal(38,0)").cast(target)
     return c.cast(target)
 
 

@@ -154,6 +154,12 @@ def failure_cases(df: DataFrame, contract: Contract, keep: Sequence[str]) -> Dat
     ).select(*keep, "_case.column_name", "_case.check_name", "_case.failure_case")
 
 
+def failed_checks(contract: Contract, name=lambda check: f"{check.column} {check.name}") -> Column:
+    """The names of the row checks that a row breaks, in declared order."""
+    names = [F.when(F.coalesce(ch.fails, F.lit(False)), F.lit(name(ch))) for ch in contract.row_checks]
+    return F.array_compact(F.array(*names))
+
+
 def raise_on_first_failure(verdict_row) -> None:
     """Raise ``ContractViolation`` for a collected ``first_failure`` row."""
     if not verdict_row["passed"]:

@@ -22,6 +22,7 @@ from lakesmith.functions.text import category_label, region_label
 from lakesmith.operators.contracts import (
     Contract,
     at_least_zero,
+    failed_checks,
     failure_cases,
     first_failure,
     in_range,
@@ -158,13 +159,17 @@ def run_audited_orders(
     audit_path: str,
     limit_pct: float = DEFAULT_LIMIT_PCT,
     check_contract: bool = True,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
-    """The audited job.  Stops on the first contract failure, tags the rows
+    """The audited job.  Writes rows that break the contract to the quarantine
+    table, if one is named, stops on the first contract failure, tags the rows
     once, appends the audit rows, raises ``QualityGateFailed`` above the limit
     and otherwise replaces the written year/month partitions under
-    ``trusted_path``.  Returns the write stats (files, mib, rows)."""
+    ``trusted_path``.  Returns the stats of the partitions written (files, mib, rows)."""
     spark = feed.sparkSession
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if quarantine_path:
+        quarantine_contract_failures(feed, quarantine_path)
     if check_contract:
         raise_on_first_failure(first_failure(violation_counts(contract_input(feed), order_contract())).first())
     shared_root(spark)
@@ -173,21 +178,20 @@ def run_audited_orders(
     audit = audit_rows(tagged, DUPLICATE, order_rules(), _run_at(started), limit_pct)
     audit.write.mode("append").parquet(audit_path)
     enforce_gate(gate_verdict(quality_summary(tagged), limit_pct).first())
-    write_partitions(clean_orders(tagged), trusted_path, list(PARTITION_COLUMNS))
-    return write_stats(spark, trusted_path)
+    cleaned = clean_orders(tagged)
+    write_partitions(cleaned, trusted_path, list(PARTITION_COLUMNS))
+    return write_stats(spark, trusted_path, cleaned.select(*PARTITION_COLUMNS))
 
 
-def quarantine_contract_failures(feed: DataFrame, path: str) -> int:
-    """Append every in-scope row that breaks the contract, with the list of
-    its broken checks, to the quarantine table at ``path``; returns the rows."""
-    cases = failure_cases(contract_input(feed), order_contract(), ["file_name", "position"])
-    broken = cases.groupBy("file_name", "position").agg(
-        F.array_sort(F.collect_set(F.concat_ws(".", "column_name", "check_name"))).alias("broken_checks")
-    )
-    rows = contract_input(feed).join(broken, ["file_name", "position"], "left_semi")
-    quarantined = rows.dropDuplicates(list(RECORD)).join(broken, ["file_name", "position"])
-    quarantined.write.mode("append").parquet(path)
-    return quarantined.count()
+def contract_failures(feed: DataFrame) -> DataFrame:
+    """Every in-scope row that breaks the contract, unchanged, with its
+    failed_checks; a row delivered twice is there twice."""
+    return in_scope(feed).withColumn("failed_checks", failed_checks(order_contract())).where(F.size("failed_checks") > 0)
+
+
+def quarantine_contract_failures(feed: DataFrame, path: str) -> None:
+    """Append the rows that break the contract to the quarantine table at ``path``."""
+    contract_failures(feed).write.mode("append").parquet(path)
 
 
 def read_trusted_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -203,6 +207,13 @@ def audited_orders(spark: SparkSession, root: str) -> DataFrame:
     return clean_orders(tag_orders(orders(spark, root)))
 
 
+def order_contract_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine table of the order contract: whole rows with their failed checks."""
+    path = run_folder(spark, "order-quarantine")
+    quarantine_contract_failures(orders(spark, root), path)
+    return spark.read.parquet(path)
+
+
 def order_contract_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows failing each check of the order contract, every check listed."""
     return violation_counts(contract_input(orders(spark, root)), order_contract()).drop("check_order")

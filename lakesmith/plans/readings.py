@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions.dates import iso_date
 from lakesmith.functions.numeric import nan_to_null, valid_amount
-from lakesmith.operators.contracts import Contract, RowCheck, failure_cases
+from lakesmith.operators.contracts import Contract, RowCheck, failed_checks, failure_cases
 from lakesmith.operators.dedup import latest_per_key, newest_first_order, number_newest_first
 from lakesmith.operators.ordinal import rank_descending
 from lakesmith.sources.sinks import replace_parquet
 from lakesmith.sources.tables import ARRIVAL, READING_LOG, RECORD, read_table
-from lakesmith.workspace import shared_root
+from lakesmith.workspace import run_folder, shared_root
 
 TRUSTED_COLUMNS = ("id", "valor", "data")
 
@@ -49,6 +49,22 @@ def trusted_candidates(feed: DataFrame) -> DataFrame:
     return latest_per_entity(slim).where(valid_amount(F.col("valor"))).select(*TRUSTED_COLUMNS)
 
 
+def quarantined_readings(feed: DataFrame) -> DataFrame:
+    """The trusted candidates that fail validation, with where they came from
+    and the names of their failed_checks."""
+    slim = feed.select("id", "valor", "data", "file_name", "position", "landed_at")
+    names = failed_checks(trusted_contract(), lambda check: check.name)
+    rows = latest_per_entity(slim).where(valid_amount(F.col("valor"))).withColumn("failed_checks", names)
+    return rows.where(F.size("failed_checks") > 0).select(*slim.columns, "failed_checks")
+
+
+def trusted_readings_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine table of the trusted readings."""
+    path = run_folder(spark, "reading-quarantine")
+    quarantined_readings(readings(spark, root)).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def trusted_contract() -> Contract:
     """Checks of the trusted readings: positive id and a date."""
     return Contract(
@@ -70,15 +86,18 @@ def trusted_valid(candidates: DataFrame) -> DataFrame:
     return candidates.where((F.col("id") > 0) & F.col("data").isNotNull())
 
 
-def run_trusted_readings(feed: DataFrame, output_path: str) -> DataFrame:
-    """The trusted job: keep newest, filter, validate all rows, then replace
-    the trusted Parquet table.  Raises ``TrustedValidationFailed`` and writes
+def run_trusted_readings(feed: DataFrame, output_path: str, quarantine_path: str | None = None) -> DataFrame:
+    """The trusted job: keep newest, filter, validate all rows, append those
+    that fail to the quarantine table, if one is named, then replace the
+    trusted Parquet table.  Raises ``TrustedValidationFailed`` and writes
     nothing when any check fails.  Returns the written table."""
     spark = feed.sparkSession
     shared_root(spark)
     # validation and the write must see the same rows: cut the lineage once
     candidates = trusted_candidates(feed).checkpoint()
     n_failures = trusted_failures(candidates).count()
+    if n_failures and quarantine_path:
+        quarantined_readings(feed).write.mode("append").parquet(quarantine_path)
     if n_failures:
         raise TrustedValidationFailed(n_failures)
     replace_parquet(candidates, output_path)

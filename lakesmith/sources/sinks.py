@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.workspace import shared_root
+
+
 def replace_parquet(df: DataFrame, path: str) -> str:
     """Replace the unpartitioned Parquet table at ``path``."""
     df.write.mode("overwrite").parquet(path)
@@ -47,15 +50,25 @@ def write_partitions(
 
 
 def replace_table(df: DataFrame, name: str, path: str) -> str:
-    """Create or replace catalog table ``name`` stored as Parquet at ``path``."""
+    """Create or replace catalog table ``name`` stored as Parquet at ``path``.
+
+    The new rows are computed and saved in the checkpoint folder before the old
+    table goes, so a failing job leaves the old table as it was."""
+    shared_root(df.sparkSession)
+    df = df.checkpoint()
     df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
     df.write.mode("overwrite").option("path", path).saveAsTable(name)
     return name
 
 
-def write_stats(spark: SparkSession, path: str) -> DataFrame:
-    """One row: files, mib (total size in MiB) and rows of the Parquet data at ``path``."""
+def write_stats(spark: SparkSession, path: str, partitions: DataFrame | None = None) -> DataFrame:
+    """One row: files, mib (total size in MiB) and rows of the Parquet data at
+    ``path``, or only of the ``partitions`` given as rows of partition values."""
     data = spark.read.parquet(path)
+    if partitions is not None:
+        wanted = partitions.distinct().alias("wanted")
+        same = [data[c].eqNullSafe(F.col(f"wanted.{c}")) for c in partitions.columns]
+        data = data.join(wanted, same, "left_semi")
     per_file = data.select(
         F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")
     ).groupBy("f").agg(F.first("s").alias("s"), F.count(F.lit(1)).alias("n"))

@@ -29,6 +29,14 @@ API_CALL_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
+RAW_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -52,7 +60,7 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
-def raw_file_stream(spark: SparkSession, landing: str, pattern: str = "leituras_*.json", files_per_batch: int = 16) -> DataFrame:
+def raw_file_stream(spark: SparkSession, landing: str, pattern: str = "*.json", files_per_batch: int = 16) -> DataFrame:
     """Newly landed JSON files, oldest first: file_name, dataset, landed_at
     (the file's modification time) and body (the whole text)."""
     text = (
@@ -70,6 +78,16 @@ def raw_file_stream(spark: SparkSession, landing: str, pattern: str = "leituras_
     )
 
 
+def raw_row_stream(spark: SparkSession, landing: str, files_per_batch: int = 16) -> DataFrame:
+    """Raw files landed as rows of Parquet files, their dataset named in a column."""
+    return (
+        spark.readStream.schema(RAW_FILE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("latestFirst", False)
+        .parquet(landing)
+    )
+
+
 def _ingest_batch(batch: DataFrame, batch_id: int, records: str, skipped: str, dataset: str) -> None:
     rows, counts = scan_tolerant(batch, dataset)
     write_batch(rows.select("file_name", "position", "id", "valor", "data"), records, batch_id)

@@ -74,16 +74,64 @@ def test_jobs_from_files_and_quarantine(spark, data_dir, tmp_out):
 
     root = os.path.join(data_dir, "sf0.001")
     files = raw.raw_files(spark, root)
-    try:
-        skipped = raw.run_trusted_from_files(files, f"{tmp_out}/trusted")
-    except readings.TrustedValidationFailed:
-        skipped = None
-    if skipped is not None:
-        assert set(skipped) == {"skipped_files", "skipped_elements"}
+    records, _ = raw.scan_tolerant(files)
+    failures = readings.quarantined_readings(records).count()
+    if failures:
+        with pytest.raises(readings.TrustedValidationFailed):
+            raw.run_trusted_from_files(files, f"{tmp_out}/trusted")
+    else:
+        assert set(raw.run_trusted_from_files(files, f"{tmp_out}/trusted")) == {"skipped_files", "skipped_elements"}
     stats = raw.run_audited_from_files(files, f"{tmp_out}/orders", f"{tmp_out}/audit", check_contract=False).first()
     assert stats["rows"] == raw.audited_orders_from_files(spark, root).count()
     feed = orders.orders(spark, root)
-    n = orders.quarantine_contract_failures(feed, f"{tmp_out}/quarantine")
-    q = spark.read.parquet(f"{tmp_out}/quarantine")
-    assert q.count() == n > 0
-    assert q.where(F.size("broken_checks") == 0).count() == 0
+    orders.quarantine_contract_failures(feed, f"{tmp_out}/quarantine")
+    kept = spark.read.parquet(f"{tmp_out}/quarantine")
+    assert kept.columns == [*feed.columns, "failed_checks"]
+    assert kept.agg(F.sum(F.size("failed_checks"))).first()[0] == orders.order_contract_failures(spark, root).count() > 0
+
+
+def test_quarantine_keeps_repeated_rows_and_comes_before_the_stop(spark, data_dir, tmp_out):
+    from lakesmith.operators.contracts import ContractViolation
+    from lakesmith.plans import orders
+
+    feed = orders.orders(spark, os.path.join(data_dir, "sf0.001"))
+    twice = feed.unionByName(feed)
+    with pytest.raises(ContractViolation):
+        orders.run_audited_orders(twice, f"{tmp_out}/t", f"{tmp_out}/a", quarantine_path=f"{tmp_out}/q")
+    assert spark.read.parquet(f"{tmp_out}/q").count() == 2 * orders.contract_failures(feed).count()
+
+
+def test_quarantined_readings_are_the_failing_candidates(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    kept = readings.trusted_readings_quarantine(spark, root)
+    failures = readings.trusted_readings_failures(spark, root).count()
+    assert kept.select(F.explode("failed_checks")).count() == failures > 0
+    assert kept.count() == kept.select("id").distinct().count()
+
+
+def test_stats_leave_out_partitions_of_earlier_runs(spark, tmp_out):
+    from lakesmith.sources.sinks import write_partitions, write_stats
+
+    first = spark.createDataFrame([(2020, 1, 1.0), (2021, None, 2.0)], "ano long, mes long, valor double")
+    later = spark.createDataFrame([(2021, None, 3.0), (2021, None, 4.0)], first.schema)
+    write_partitions(first, f"{tmp_out}/t", ["ano", "mes"])
+    write_partitions(later, f"{tmp_out}/t", ["ano", "mes"])
+    assert write_stats(spark, f"{tmp_out}/t", later.select("ano", "mes")).first()["rows"] == 2
+    assert write_stats(spark, f"{tmp_out}/t").first()["rows"] == 3
+
+
+def test_strict_cast_keeps_large_integers_and_rounds_doubles_to_even(spark):
+    from lakesmith.functions.casts import project_cast
+
+    row = spark.createDataFrame([("9007199254740993", 2.5, "2.5")], "a string, b double, c string")
+    got = project_cast(row, [("a", "bigint", "a"), ("b", "bigint", "b"), ("c", "bigint", "c")]).first()
+    assert tuple(got) == (9007199254740993, 2, 3)
+
+
+def test_failed_rebuild_leaves_the_old_table(spark, tmp_out):
+    from lakesmith.sources.sinks import replace_table
+
+    replace_table(spark.range(3), "rebuilt", f"{tmp_out}/rebuilt")
+    with pytest.raises(Exception, match="stop here"):
+        replace_table(spark.range(3).select(F.raise_error(F.lit("stop here")).alias("id")), "rebuilt", f"{tmp_out}/rebuilt")
+    assert spark.table("rebuilt").count() == 3

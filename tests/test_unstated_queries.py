@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lakesmith.sources.raw_files import RawFileError
 from lakesmith.plans import mart, orders, raw
 
 NUMBER = (int, float)
@@ -164,10 +165,11 @@ def test_audited_from_files_against_sql_on_parsed_records(spark, folder):
         for f in files
         if f["dataset"] == "pedidos"
     )
-    got = raw.audited_orders_from_files(spark, folder)
     if not strict_ok:
-        assert got.count() == 0
+        with pytest.raises(RawFileError):
+            raw.audited_orders_from_files(spark, folder)
         return
+    got = raw.audited_orders_from_files(spark, folder)
     records = _records(folder, "pedidos", ["id_pedido", "ano", "mes", "categoria", "regiao", "valor"])
     records["valor"] = pd.to_numeric(records["valor"]).astype("float64")
     con = duckdb.connect()
