@@ -162,12 +162,10 @@ def with_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     """
     docs = docs.drop("leaks").withColumn("leaks", F.array().cast(f"array<{LEAK}>"))
     for index in indexes(items):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-
-        def add(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def add(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 at = batch.schema.get_field_index("leaks")
-                found = shared.value.leaks(batch["text"], threshold, overlap)
+                found = index.leaks(batch["text"], threshold, overlap)
                 joined = [old + new for old, new in zip(batch["leaks"].to_pylist(), found)]
                 yield batch.set_column(at, batch.schema.field(at), pa.array(joined, batch.schema.field(at).type))
 

@@ -197,7 +197,6 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     is ``und`` with score 0.  Equal shares go to the first name.  All rows and
     other columns stay; columns named like the new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     docs = docs.drop("lang_pred", "lang_score").withColumns(
         {"lang_pred": F.when(~has_letter, UNKNOWN), "lang_score": F.lit(0.0)}
@@ -207,11 +206,11 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         for batch in batches:
             names, scores = (batch.schema.get_field_index(c) for c in ("lang_pred", "lang_score"))
             predicted, found = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
-            if shared.value is not None:
-                shares = shared.value.shares(filled(batch["text"]))
+            if model is not None:
+                shares = model.shares(filled(batch["text"]))
                 unknown = batch["lang_pred"].is_valid().to_numpy(zero_copy_only=False)
                 found = np.where(unknown, 0, shares.max(axis=1))
-                predicted = [UNKNOWN if u else shared.value.languages[k] for u, k in zip(unknown, shares.argmax(axis=1))]
+                predicted = [UNKNOWN if u else model.languages[k] for u, k in zip(unknown, shares.argmax(axis=1))]
             batch = batch.set_column(names, batch.schema.field(names), pa.array(predicted, batch.schema.field(names).type))
             yield batch.set_column(scores, batch.schema.field(scores), pa.array(found))
 

@@ -153,10 +153,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         if not asked.num_rows:
             continue
         asked_ids, asked_rows = asked["vec_id"].to_numpy(), _matrix(asked["embedding"].combine_chunks())
-        shared = vectors.sparkSession.sparkContext.broadcast((codes, asked_ids, asked_rows, codes.of_queries(asked_rows)))
+        block_of_queries = (asked_ids, asked_rows, codes.of_queries(asked_rows))
 
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            codes, query_ids, rows, query_codes = shared.value
+        def search(batches: Iterator[pa.RecordBatch], block_of_queries=block_of_queries) -> Iterator[pa.RecordBatch]:
+            query_ids, rows, query_codes = block_of_queries
             best = [(np.zeros(0, np.int64), np.zeros(0))] * len(query_ids)
             for batch in batches:
                 for start in range(0, batch.num_rows, INDEX_ROWS):

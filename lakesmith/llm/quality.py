@@ -136,14 +136,13 @@ def with_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
 
     Null texts score as empty ones.  All rows and other columns stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("quality_score").withColumn("quality_score", F.lit(0.0))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("quality_score")
             texts = filled(batch["text"])
-            scores = [shared.value.scores(features(texts.slice(a, b - a))) for a, b in blocks(texts)]
+            scores = [model.scores(features(texts.slice(a, b - a))) for a, b in blocks(texts)]
             yield batch.set_column(at, batch.schema.field(at), pa.array(np.concatenate(scores or [[]]).astype(np.float64)))
 
     return docs.mapInArrow(add, docs.schema)

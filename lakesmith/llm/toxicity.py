@@ -188,14 +188,13 @@ def with_severity(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
     Null and empty texts, and all texts without a model, get 0 for both.  All
     rows and other columns stay; columns named like the new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("severity", "toxic_chance").withColumns({"severity": F.lit(0.0), "toxic_chance": F.lit(0.0)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if shared.value is not None:
+            if model is not None:
                 texts = filled(batch["text"])
-                chances = [shared.value.exceeds(texts.slice(a, b - a)) for a, b in blocks(texts)]
+                chances = [model.exceeds(texts.slice(a, b - a)) for a, b in blocks(texts)]
                 above = np.concatenate(chances or [np.zeros((0, GRADES - 1))])
                 above[pc.equal(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)] = 0
                 for name, values in (("severity", above.sum(axis=1)), ("toxic_chance", above[:, 0])):

@@ -23,18 +23,26 @@ _TABLE[ord("A") : ord("Z") + 1] = _TABLE[ord("a") : ord("z") + 1]
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
 _IS_BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
-_powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
-def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n of the base and of its inverse, modulo 2 ** 64."""
-    if len(_powers[0]) <= n:
-        size = max(n + 1, BLOCK_BYTES + 1)
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
+class _Powers:
+    """Powers of the base and of its inverse modulo 2 ** 64, made when first needed in a process."""
+
+    def __init__(self):
+        self.tables = [np.ones(1, dtype=np.uint64)] * 2
+
+    def __reduce__(self):
+        return _Powers, ()
+
+    def up_to(self, n: int) -> list[np.ndarray]:
+        if len(self.tables[0]) <= n:
+            steps = np.ones((2, max(n, BLOCK_BYTES) + 1), dtype=np.uint64)
+            steps[0, 1:], steps[1, 1:] = _BASE, pow(_BASE, -1, 1 << 64)
+            self.tables = [np.multiply.accumulate(row) for row in steps]
+        return self.tables
+
+
+_POWERS = _Powers()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -61,7 +69,7 @@ class Words:
 
     def stretch(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the bytes ``begin`` to ``end`` of each pair."""
-        _, inverse = _base_powers(len(self.data))
+        _, inverse = _POWERS.up_to(len(self.data))
         return mix((self.sums[end] - self.sums[begin]) * inverse[begin])
 
 
@@ -90,7 +98,7 @@ def split_words(texts: pa.Array, at_signs: bool = False) -> Words:
     source = texts.buffers()[2]
     data = np.frombuffer(source, dtype=np.uint8)[offsets[0] : offsets[-1]] if source else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    powers, _ = _base_powers(len(data))
+    powers, _ = _POWERS.up_to(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_TABLE[data] * powers[: len(data)], out=sums[1:])
     inside = ~(_IS_BREAK if at_signs else _IS_SPACE)[data]
