@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.llm.mixing import WORD
-from lakesmith.llm.semi_joins import with_partner
+from lakesmith.llm.semi_joins import might_match, with_partner
 from lakesmith.sources.tables import read_table
 from lakesmith.workspace import shared_root
 
@@ -86,22 +86,26 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return with_partner(rows, keys.where("low < high"), key)
 
 
-def _hashed_lines(texts: DataFrame) -> DataFrame:
+def _hashed_lines(docs: DataFrame) -> DataFrame:
     """Each line's place, words and hashes."""
     return (
-        texts.select(*TEXT_KEY, F.posexplode("lines").alias("position", "line"))
+        docs.select(*_text_key(), F.split("text", "\n").alias("lines"))
+        .select(*TEXT_KEY, F.posexplode("lines").alias("position", "line"))
         .select(*ORDER, _words(F.col("line")).alias("words"))
         .where(F.size("words") >= MIN_WORDS)
         .select(*ORDER, "words", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"))
     )
 
 
-def _edited_lines(all_lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _edited_lines(all_lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Hashes (h1, h2) of the lines that an earlier line is one edit away from."""
     halves = all_lines.select("h1", F.explode("halves").alias("half"))
     possible = with_partner(all_lines, _shared(halves, "half").select("h1").distinct(), "h1").groupBy(*LINE).agg(_first()).checkpoint()
+    # only documents in which such a line is first are split into lines again
+    named = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).alias("id"))
+    holders = might_match(named, possible.select("first.id"), "id")
     lines = (
-        with_partner(_hashed_lines(texts), possible.select("h1").distinct(), "h1")
+        with_partner(_hashed_lines(holders), possible.select("h1").distinct(), "h1")
         .join(possible, LINE)
         .where(F.struct(*ORDER) == F.col("first"))
         .select(*LINE, "first", "words")
@@ -156,10 +160,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     replaced.
     """
     shared_root(docs.sparkSession)
-    texts = docs.select(*_text_key(), F.split("text", "\n").alias("lines"))
     halves = F.when(F.size("words") >= MIN_EDIT_WORDS, _halves())
-    lines = _hashed_lines(texts).select(*ORDER, *LINE, halves.alias("halves")).checkpoint()
-    edited = _edited_lines(lines, texts).withColumn("edited", F.lit(True))
+    lines = _hashed_lines(docs).select(*ORDER, *LINE, halves.alias("halves")).checkpoint()
+    edited = _edited_lines(lines, docs).withColumn("edited", F.lit(True))
     classes = lines.groupBy(*LINE).agg(_first(), F.count(F.lit(1)).alias("copies"))
     repeated = classes.join(edited, LINE, "left").where("copies > 1 or edited")
     gone = (

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 PARTS = 1 << 20
 
 
-def with_partner(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` is in ``keys``, once per key row there.
+def might_match(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is in ``keys``, and a few others.
 
     The hashed parts that hold any key are broadcast, a table of ``PARTS`` short
     rows at most, so that rows of other parts are dropped where they are read.
-    Only the rest is shuffled for the exact join.  With very many keys every
-    part holds some, and this becomes a plain join.
     """
     part = F.pmod(F.xxhash64(column), F.lit(PARTS)).cast("int").alias("_part")
     parts = keys.select(part).distinct()
-    near = rows.withColumn("_part", part).join(F.broadcast(parts), "_part", "left_semi").drop("_part")
-    return near.join(keys.select(column), column)
+    return rows.withColumn("_part", part).join(F.broadcast(parts), "_part", "left_semi").drop("_part")
+
+
+def with_partner(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is in ``keys``, once per key row there.
+
+    Only rows that might match are shuffled for the exact join.  With very many
+    keys every part holds some, and this becomes a plain join.
+    """
+    return might_match(rows, keys, column).join(keys.select(column), column)
