@@ -21,6 +21,8 @@ from lakesmith.llm.words import blocks, filled, split_words
 from lakesmith.sources.tables import read_table
 
 WORD_BUCKETS = 1024
+#: Structure statistics before the word buckets.
+SHAPES = 13
 FACTORS = 8
 #: Labelled documents that a model is fitted on, at most (some 70 MB of features).
 SAMPLE = 16_384
@@ -37,7 +39,7 @@ _KINDS[:32][_KINDS[:32] == 7] = 6
 
 def features(texts: pa.Array) -> np.ndarray:
     """One row per text: shares of byte kinds, size, word length, repetition, then the word buckets."""
-    parts = [np.zeros((0, 13 + WORD_BUCKETS), dtype=np.float32)]
+    parts = [np.zeros((0, SHAPES + WORD_BUCKETS), dtype=np.float32)]
     for begin, end in blocks(texts):
         words = split_words(texts.slice(begin, end - begin))
         n, text = end - begin, words.text_of()
@@ -125,9 +127,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Fac
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array([r.tobytes() for r in rows], pa.binary())], ["label", "x"])
 
     table = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(vectors, "label int, x binary").toArrow()
-    x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float16).reshape(table.num_rows, -1)
-    if not len(x):
-        x = np.zeros((0, 13 + WORD_BUCKETS), np.float16)
+    x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float16).reshape(table.num_rows, SHAPES + WORD_BUCKETS)
     return fit(x, table["label"].to_numpy())
 
 
