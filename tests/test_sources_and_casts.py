@@ -135,3 +135,17 @@ def test_failed_rebuild_leaves_the_old_table(spark, tmp_out):
     with pytest.raises(Exception, match="stop here"):
         replace_table(spark.range(3).select(F.raise_error(F.lit("stop here")).alias("id")), "rebuilt", f"{tmp_out}/rebuilt")
     assert spark.table("rebuilt").count() == 3
+
+
+def test_broken_connections_are_recorded_as_calls_without_a_response(monkeypatch):
+    import http.client
+
+    from lakesmith.sources import http as source
+
+    for error in (ConnectionResetError(), TimeoutError(), http.client.IncompleteRead(b"[1,")):
+
+        def broken(*args, error=error, **kwargs):
+            raise error
+
+        monkeypatch.setattr(source.urllib.request, "urlopen", broken)
+        assert source.http_transport("http://source.invalid")("v1/leituras", {}) == (None, None)
