@@ -2,10 +2,9 @@
 
 ``value_positions`` gives, for every distinct value, how many rows sort before
 it.  Global ranks and exact quartiles both follow from it.  The distinct values
-are cut into buckets at approximate quantiles, so each bucket is sorted in its
-own task; bucket totals are a few numbers collected to the driver and turned
-into per-bucket offsets.  Hot values collapse in the map-side count before any
-shuffle.
+are range-partitioned, so each range is sorted in its own task; the totals of
+the ranges are a few numbers collected to the driver and turned into offsets.
+Hot values collapse in the map-side count before any shuffle.
 """
 
 from __future__ import annotations
@@ -18,22 +17,15 @@ from lakesmith.workspace import shared_root
 
 MIN_BUCKETS = 64
 MAX_BUCKETS = 4096
-DEFAULT_ACCURACY = 10000
 _NO_GROUP = "_all"
 
 
 def default_buckets(parallelism: int) -> int:
-    """Buckets per group: four per core of the cluster, between 64 and 4096,
-    so every core sorts a share of the distinct values and the cut-point
-    lookup per value stays short."""
+    """Ranges of values: four per core of the cluster, between 64 and 4096, so
+    that every core sorts a share of the distinct values."""
     return max(MIN_BUCKETS, min(MAX_BUCKETS, 4 * parallelism))
 
 
-def cut_fractions(buckets: int) -> list[float]:
-    """Quantile fractions of the inner cut points of ``buckets`` buckets."""
-    return [i / buckets for i in range(1, buckets)]
-
-
 def _group_col(group: str | None) -> Column:
     return F.col(group) if group else F.lit(_NO_GROUP)
 
@@ -44,84 +36,58 @@ def value_positions(
     group: str | None = None,
     descending: bool = False,
     buckets: int | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
-    cuts: dict[str, list] | None = None,
     ranks: dict[str, list[int]] | None = None,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Distinct non-null values with ``rows`` and ``before`` (rows ordered before).
 
     Returns the DataFrame (``_group``, value, rows, before) and the number of
     non-null rows per group.  ``group`` must have few distinct values (for
-    example the column names of a profile).  Bucket cut points per group may
-    be passed in ``cuts`` (any increasing values; they only balance the
-    buckets); otherwise they are approximate quantiles of the distinct values.
+    example the column names of a profile).  With ``ranks``, only ranges that
+    hold one of these places are returned.
     """
     shared_root(df.sparkSession)
     buckets = buckets or default_buckets(df.sparkSession.sparkContext.defaultParallelism)
-    # The distinct-value counts feed three jobs (cut points, bucket totals and
-    # the result); checkpointing computes them once and cuts the lineage.
+    # The numbers of the partitions are saved with the rows, so that totals and
+    # result see the same ranges.
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(_group_col(group).alias("_group"), F.col(value))
         .agg(F.count(F.lit(1)).alias("rows"))
+        .repartitionByRange(buckets, "_group", value)
+        .withColumn("_bucket", F.spark_partition_id())
         .checkpoint()
     )
-    if cuts is None:
-        cut_rows = (
-            counts.groupBy("_group")
-            .agg(F.percentile_approx(value, cut_fractions(buckets), accuracy).alias("cuts"))
-            .collect()
-        )
-        cuts = {r["_group"]: r["cuts"] for r in cut_rows}
-    cuts = {g: sorted(set(c or [])) for g, c in cuts.items()}
-    if not cuts:
-        empty = counts.withColumn("before", F.lit(0).cast("long"))
-        return empty, {}
-    cut_map = F.create_map(
-        *[x for g, cs in cuts.items() for x in (F.lit(g), F.array(*[F.lit(c) for c in cs]) if cs else F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>"))]
-    )
-    bucket = F.size(F.filter(F.element_at(cut_map, F.col("_group")), lambda c: c < F.col(value)))
-    counts = counts.withColumn("_bucket", bucket)
-    totals_rows = counts.groupBy("_group", "_bucket").agg(F.sum("rows").alias("n")).collect()
     per_group: dict[str, dict[int, int]] = {}
-    for r in totals_rows:
+    for r in counts.groupBy("_group", "_bucket").agg(F.sum("rows").alias("n")).collect():
         per_group.setdefault(r["_group"], {})[r["_bucket"]] = r["n"]
-    offsets = {}
-    for g, cs in cuts.items():
-        sizes = [per_group.get(g, {}).get(b, 0) for b in range(len(cs) + 1)]
-        order = range(len(sizes) - 1, -1, -1) if descending else range(len(sizes))
-        acc, offs = 0, [0] * len(sizes)
-        for b in order:
-            offs[b] = acc
-            acc += sizes[b]
-        offsets[g] = offs
+    if not per_group:
+        return counts.drop("_bucket").withColumn("before", F.lit(0).cast("long")), {}
+    offsets: dict[str, dict[int, int]] = {}
+    for g, sizes in per_group.items():
+        before = 0
+        for b in sorted(sizes, reverse=descending):
+            offsets.setdefault(g, {})[b] = before
+            before += sizes[b]
     if ranks is not None:
         wanted = []
         for g, rs in ranks.items():
-            offs = offsets.get(g)
-            if offs is None:
-                continue
-            sizes = [per_group.get(g, {}).get(b, 0) for b in range(len(offs))]
-            for r in rs:
-                for b, (o, n) in enumerate(zip(offs, sizes)):
-                    if o < r <= o + n:
-                        wanted.append((g, b))
+            for b, before in offsets.get(g, {}).items():
+                if any(before < r <= before + per_group[g][b] for r in rs):
+                    wanted.append((g, b))
         keep = F.lit(False)
         for g, b in sorted(set(wanted)):
             keep = keep | ((F.col("_group") == g) & (F.col("_bucket") == b))
         counts = counts.where(keep)
-    offset_map = F.create_map(
-        *[x for g, offs in offsets.items() for x in (F.lit(g), F.array(*[F.lit(o).cast("long") for o in offs]))]
-    )
-    offset = F.element_at(F.element_at(offset_map, F.col("_group")), F.col("_bucket") + 1)
+    starts = [(g, b, before) for g, of_group in offsets.items() for b, before in of_group.items()]
+    starts = df.sparkSession.createDataFrame(starts, "_group string, _bucket int, _start long")
+    counts = counts.join(F.broadcast(starts), ["_group", "_bucket"])
     ordering = F.col(value).desc() if descending else F.col(value).asc()
     in_bucket = Window.partitionBy("_group", "_bucket").orderBy(ordering)
     earlier = F.sum("rows").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
     positioned = counts.withColumn(
-        "before", (offset + F.coalesce(earlier, F.lit(0))).cast("long")
-    ).drop("_bucket")
-    totals = {g: sum(per_group.get(g, {}).values()) for g in cuts}
-    return positioned, totals
+        "before", (F.col("_start") + F.coalesce(earlier, F.lit(0))).cast("long")
+    ).drop("_bucket", "_start")
+    return positioned, {g: sum(sizes.values()) for g, sizes in per_group.items()}
 
 
 def rank_descending(df: DataFrame, value: str, out: str, **kwargs) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmith.operators.ordinal import DEFAULT_ACCURACY, cut_fractions, default_buckets, value_positions
+from lakesmith.operators.ordinal import value_positions
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -57,7 +57,7 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
 
 
-def _moments(df: DataFrame, columns: Mapping[str, Column], approx_accuracy: int | None, cut_points: list[float] | None = None):
+def _moments(df: DataFrame, columns: Mapping[str, Column], approx_accuracy: int | None):
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, c in enumerate(columns.values()):
         aggs += [
@@ -69,12 +69,10 @@ def _moments(df: DataFrame, columns: Mapping[str, Column], approx_accuracy: int
         ]
         if approx_accuracy:
             aggs.append(F.percentile_approx(c, list(QUARTILES), approx_accuracy).alias(f"q{i}"))
-        if cut_points:
-            aggs.append(F.percentile_approx(c, cut_points, DEFAULT_ACCURACY).alias(f"cuts{i}"))
     return df.agg(*aggs).first()
 
 
-def _exact_quartiles(df: DataFrame, columns: Mapping[str, Column], counts: dict[str, int], cuts: dict[str, list]):
+def _exact_quartiles(df: DataFrame, columns: Mapping[str, Column], counts: dict[str, int]):
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), c.alias("x")) for n, c in columns.items()]))
     )
@@ -91,7 +89,7 @@ def _exact_quartiles(df: DataFrame, columns: Mapping[str, Column], counts: dict[
     ranks: dict[str, list[int]] = {}
     for name, rank in wanted:
         ranks.setdefault(name, []).append(rank)
-    positions, _ = value_positions(long, "x", group="column_name", cuts=cuts, ranks=ranks)
+    positions, _ = value_positions(long, "x", group="column_name", ranks=ranks)
     cond = F.lit(False)
     for name, rank in wanted:
         cond = cond | (
@@ -128,12 +126,9 @@ def profile(df: DataFrame, exact: bool = True, approx_accuracy: int = 10000) ->
     if cached:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fractions = cut_fractions(default_buckets(spark.sparkContext.defaultParallelism)) if exact else None
-        m = _moments(df, columns, None if exact else approx_accuracy, fractions)
+        m = _moments(df, columns, None if exact else approx_accuracy)
         counts = {name: m[f"n{i}"] for i, name in enumerate(columns)}
-        # bucket cut points come from the same aggregate as the moments
-        cuts = {name: m[f"cuts{i}"] for i, name in enumerate(columns)} if exact else {}
-        quartiles = _exact_quartiles(df, columns, counts, cuts) if exact else {}
+        quartiles = _exact_quartiles(df, columns, counts) if exact else {}
     finally:
         if cached:
             df.unpersist()
