@@ -109,16 +109,20 @@ def describe_tables(spark: SparkSession, names: Sequence[str]) -> tuple[DataFram
     return spark.createDataFrame(rows, schema), missing
 
 
-def build_star_schema(feed: DataFrame, folder: str) -> dict[str, str]:
-    """Create or replace the trusted, fact and date tables in the catalog,
-    each stored as Parquet below ``folder``.  The fact is written once and
-    the dimension is derived from the written fact."""
+STAR_TABLES = (TRUSTED_TABLE, FACT_TABLE, DATE_TABLE)
+
+
+def build_star_schema(feed: DataFrame, folder: str, names: Sequence[str] = STAR_TABLES) -> dict[str, str]:
+    """Create or replace the trusted, fact and date tables in the catalog, or
+    those of them in ``names``, each stored as Parquet below ``folder``.  The
+    fact comes from the written trusted table, the dimension from the fact."""
     spark = feed.sparkSession
-    valid = trusted_valid(trusted_candidates(feed))
-    replace_table(valid, TRUSTED_TABLE, f"{folder}/{TRUSTED_TABLE}")
-    replace_table(fact_table(spark.table(TRUSTED_TABLE)), FACT_TABLE, f"{folder}/{FACT_TABLE}")
-    replace_table(date_dimension(spark.table(FACT_TABLE)), DATE_TABLE, f"{folder}/{DATE_TABLE}")
-    return {name: f"{folder}/{name}" for name in (TRUSTED_TABLE, FACT_TABLE, DATE_TABLE)}
+    builders = {
+        TRUSTED_TABLE: lambda: trusted_valid(trusted_candidates(feed)),
+        FACT_TABLE: lambda: fact_table(spark.table(TRUSTED_TABLE)),
+        DATE_TABLE: lambda: date_dimension(spark.table(FACT_TABLE)),
+    }
+    return {name: f"{folder}/{replace_table(build(), name, f'{folder}/{name}')}" for name, build in builders.items() if name in names}
 
 
 def run_mart(feed: DataFrame, folder: str) -> DataFrame:
@@ -128,7 +132,7 @@ def run_mart(feed: DataFrame, folder: str) -> DataFrame:
 
     build_star_schema(feed, folder)
     write_feature_store(feed, f"{folder}/features")
-    described, _ = describe_tables(feed.sparkSession, [TRUSTED_TABLE, FACT_TABLE, DATE_TABLE])
+    described, _ = describe_tables(feed.sparkSession, STAR_TABLES)
     return described
 
 
@@ -150,9 +154,11 @@ def mart_date_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Build the mart tables in the catalog, then describe their columns."""
-    build_star_schema(readings(spark, root), run_folder(spark, "mart"))
-    described, _ = describe_tables(spark, [TRUSTED_TABLE, FACT_TABLE, DATE_TABLE])
+    """Describe the columns of the mart tables, building those that the catalog lacks."""
+    described, missing = describe_tables(spark, STAR_TABLES)
+    if missing:
+        build_star_schema(readings(spark, root), run_folder(spark, "mart"), missing)
+        described, _ = describe_tables(spark, STAR_TABLES)
     return described
 
 
