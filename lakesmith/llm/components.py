@@ -29,23 +29,34 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _pairs(moved.unionByName(smallest.withColumnRenamed("m", "v")))
 
 
+def _size_and_shape(links: DataFrame) -> tuple[int, bool]:
+    """The number of links, and whether each node has one link only, to a node without a smaller one."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(
+        links.select(F.col("v").alias("node"), F.lit(0).alias("up"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    knot = (F.col("up") > 1) | ((F.col("up") > 0) & (F.col("least") == 0))
+    found = nodes.agg(F.sum("up").alias("links"), F.max(knot).alias("knot")).first()
+    return found["links"] or 0, not found["knot"]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of ``edges`` (u, v): node and component, its smallest reachable node.
 
-    Large-star and small-star steps alternate until no link moves, which takes
-    about the logarithm of the longest path.  Every step is an aggregate and a
-    join over links, saved in the shared checkpoint folder; self-links and
+    Large-star and small-star steps alternate until only stars are left, which
+    takes about the logarithm of the longest path.  Every step is an aggregate
+    and a join over links, saved in the shared checkpoint folder; self-links and
     repeated links do no harm, no links give no rows.
     """
     shared_root(edges.sparkSession)
-    now, before = _pairs(edges).checkpoint(), None
+    now = _pairs(edges).checkpoint()
     while True:
-        mark = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if mark == before or not mark[0]:
-            break
+        links, stars = _size_and_shape(now)
         # few links need few tasks
-        now = now.coalesce(1 + mark[0] // LINKS_PER_TASK)
-        before, now = mark, _small_star(_large_star(now)).checkpoint()
+        now = now.coalesce(1 + links // LINKS_PER_TASK)
+        if stars:
+            break
+        now = _small_star(_large_star(now)).checkpoint()
     roots = now.select(F.col("v").alias("node")).distinct()
     return now.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.withColumn("component", F.col("node"))
