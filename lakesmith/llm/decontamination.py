@@ -6,8 +6,8 @@ so one threshold serves items of any length.  As in block-max WAND, upper
 bounds decide what is scored at all: items lie in blocks, each term has its
 largest weight per block, and a passage is scored only if the sum of these
 weights can reach the threshold in some block.  The bounds of all passages of a
-batch are taken together.  Items retrieved this way count as leaked once the word
-runs of both question and answer are found in the document.
+batch are taken together.  Items retrieved this way count as leaked once both
+question and answer are found in the document, but for a few edited words.
 """
 
 from __future__ import annotations
@@ -43,12 +43,39 @@ class Item:
     answer: np.ndarray
 
     def overlap(self, document: np.ndarray) -> tuple[float, float]:
-        """Shares of the word runs of question and answer that the document has; an empty part has all."""
-        shares = []
-        for part in (self.question, self.answer):
-            size = min(RUN_WORDS, len(part))
-            shares.append(float(np.isin(runs(part, size), runs(document, size)).mean()) if size else 1.0)
-        return shares[0], shares[1]
+        """Shares of question and answer that the document has; an empty part has all.
+
+        A part of two to four words is also tried along with the words next to
+        it, since a single edit would take a large share of it.
+        """
+        words = np.concatenate([self.question, self.answer])
+        asked, answered = len(self.question), len(self.answer)
+        return (
+            _share(self.question, words[: max(asked, RUN_WORDS)] if asked > 1 else self.question, document),
+            _share(self.answer, words[-max(answered, RUN_WORDS) :] if answered > 1 else self.answer, document),
+        )
+
+
+def _share(part: np.ndarray, widened: np.ndarray, document: np.ndarray) -> float:
+    """The share of ``part`` in ``document``, by its runs of words or by the words left unedited, whichever is larger.
+
+    Runs find a part that was torn apart or put in another order, edits one with single words changed.
+    """
+    size = min(RUN_WORDS, len(part))
+    share = float(np.isin(runs(part, size), runs(document, size)).mean()) if size else 1.0
+    return share if share == 1 else max(share, _unedited(part, document), _unedited(widened, document))
+
+
+def _unedited(part: np.ndarray, document: np.ndarray) -> float:
+    """1 less the edits per word (replaced, added or removed) that turn ``part`` into the nearest stretch of ``document``."""
+    at = np.arange(len(document) + 1)
+    edits = np.zeros_like(at)
+    for word in part:
+        kept = edits[:-1] + (document != word)
+        edits += 1
+        np.minimum(edits[1:], kept, out=edits[1:])
+        edits = np.minimum.accumulate(edits - at) + at
+    return float((len(part) - edits.min()) / len(part))
 
 
 class BenchmarkIndex:
@@ -155,9 +182,10 @@ def with_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
 
     ``items`` holds item_id, question and answer.  An item leaks into a text
     when a passage reaches ``threshold`` of the item's own score and the text
-    has at least ``overlap`` of the runs of five words of its question and of
-    its answer; words end at spaces and ASCII signs.  Items of fewer than five words are left out, since they occur
-    by chance.  Null and empty texts have no leaks; all rows and columns of
+    has at least ``overlap`` of its question and of its answer, counted in runs
+    of five words or in words left unedited; words end at spaces and ASCII
+    signs.  Items of fewer than five words are left out, since they occur by
+    chance.  Null and empty texts have no leaks; all rows and columns of
     ``docs`` stay, but for a column named leaks, which is replaced.
     """
     docs = docs.drop("leaks").withColumn("leaks", F.array().cast(f"array<{LEAK}>"))

@@ -88,6 +88,24 @@ def test_texts_with_benchmark_items_are_found(spark, monkeypatch):
     assert none.where("size(leaks) > 0").count() == 0
 
 
+def test_benchmark_items_with_one_edited_word_are_found(spark):
+    random_ = random.Random(9)
+    words = [f"w{i}" for i in range(300)]
+    items = [random_.choices(words, k=size) for size in (8, 12, 14, 20, 40, 150) * 5]
+    texts, want = [], set()
+    for i, item in enumerate(items):
+        for at in range(0, len(item), 1 + len(item) // 30):
+            for edited in (item[:at] + ["new"] + item[at + 1 :], item[:at] + ["new"] + item[at:], item[:at] + item[at + 1 :]):
+                want.add((len(texts), i))
+                texts.append(" ".join(random_.choices(words, k=50) + edited + random_.choices(words, k=50)))
+    # questions without their answers
+    texts += [" ".join(item[: -(len(item) // 4)] + ["new"] * 20) for item in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = decontamination.with_leaks(docs, decontamination.question_and_answer(table)).collect()
+    assert {(r["doc_id"], leak["item_id"]) for r in got for leak in r["leaks"]} == want
+
+
 def test_pipeline_keeps_the_columns_and_clean_documents(spark, data_dir, tmp_out):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")
