@@ -30,7 +30,8 @@ MIN_EDIT_WORDS = 5
 TEXT_KEY = ["unnamed", "id", "body"]
 ORDER = [*TEXT_KEY, "position"]
 LINE = ["h1", "h2"]
-_CODE = (1 << 40) - 1
+#: Running values are made in blocks of this length, so that long lines take about linear time.
+BLOCK_WORDS = 64
 
 
 def _text_key() -> list[Column]:
@@ -66,6 +67,33 @@ def _halves() -> Column:
     return F.array(*keys)
 
 
+def _xor(a: Column, b: Column) -> Column:
+    return a.bitwiseXOR(b)
+
+
+def _combined(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), _xor)
+
+
+def _combined_before(values: Column) -> Column:
+    """For each of ``values`` all values before it, combined; ``values`` is not empty."""
+
+    def running(part: Column) -> Column:
+        start = F.struct(F.array().cast("array<bigint>").alias("found"), F.lit(0).cast("long").alias("now"))
+        return F.aggregate(
+            part,
+            start,
+            lambda s, v: F.struct(F.array_append(s["found"], s["now"]).alias("found"), _xor(s["now"], v).alias("now")),
+            lambda s: s["found"],
+        )
+
+    starts = F.sequence(F.lit(1), F.size(values), F.lit(BLOCK_WORDS))
+    parts = F.transform(starts, lambda at: F.slice(values, at, F.lit(BLOCK_WORDS)))
+    earlier = running(F.transform(parts, _combined))
+    in_blocks = F.zip_with(parts, earlier, lambda part, e: F.transform(running(part), lambda v: _xor(v, e)))
+    return F.when(F.size(values) <= BLOCK_WORDS, running(values)).otherwise(F.flatten(in_blocks))
+
+
 def within_one_edit(a: Column, b: Column) -> Column:
     """True if one word replaced, added or removed at most turns array ``a`` into ``b``.
 
@@ -112,18 +140,24 @@ def _edited_lines(all_lines: DataFrame, docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
 
-    codes = lines.select(
-        *LINE, "first", F.transform("words", lambda w: F.xxhash64(w).bitwiseAND(F.lit(_CODE))).alias("codes")
-    ).withColumn("total", F.aggregate("codes", F.lit(0).cast("long"), lambda s, c: s + c))
-    whole = F.array(F.struct(F.lit(0).alias("cut"), F.xxhash64(F.size("codes"), "total").alias("key")))
+    # A shortened line is hashed by word and place; the words after the cut move up by one.
+    codes = (
+        lines.select(*LINE, "first", F.transform("words", lambda w: F.xxhash64(w)).alias("codes"))
+        .withColumn("moved", F.transform("codes", lambda c, i: F.xxhash64(c, i - 1)))
+        .withColumn("change", F.zip_with("moved", F.transform("codes", lambda c, i: F.xxhash64(c, i)), _xor))
+        .withColumn("all_moved", _combined(F.col("moved")))
+        .withColumn("before", _combined_before(F.col("change")))
+    )
+    unmoved = _xor(F.col("all_moved"), _combined(F.col("change")))
+    whole = F.array(F.struct(F.lit(0).alias("cut"), F.xxhash64(F.size("codes"), unmoved).alias("key")))
+    left = F.zip_with("before", "moved", lambda b, m: _xor(_xor(b, m), F.col("all_moved")))
     shortened = F.transform(
-        "codes",
-        lambda c, i: F.struct((i + 1).alias("cut"), F.xxhash64(F.size("codes") - 1, F.col("total") - c).alias("key")),
+        left, lambda k, i: F.struct((i + 1).alias("cut"), F.xxhash64(F.size("codes") - 1, k).alias("key"))
     )
     variants = codes.select(*LINE, "first", F.inline(F.concat(whole, shortened)))
     joined = _shared(variants, "key")
 
-    # The earliest line of each key: among those cut at the same word, those left whole, and those cut.
+    # The earliest line of each key, always a neighbour: among those cut at the same word, those left whole, and those cut.
     by_cut = joined.groupBy("key", "cut").agg(F.min(F.struct("first", *LINE)).alias("same_cut"))
     by_key = by_cut.groupBy("key").agg(
         F.min(F.when(F.col("cut") == 0, F.col("same_cut"))).alias("whole"),

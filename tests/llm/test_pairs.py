@@ -116,3 +116,12 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark):
     assert got.columns == ["doc_id", "text", "h1", "lines_removed"]
     assert {r["doc_id"]: r["text"] for r in got.collect()} == want
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_with_the_same_words_in_another_order_hide_no_neighbour(spark):
+    long = [f"w{i}" for i in range(150)]
+    texts = ["b a c d e", "a b c d e", "a b c d x"]
+    texts += [" ".join(words) for words in (long[1::-1] + long[2:], long, long[:100] + ["x"] + long[101:], long[:70] + long[71:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["lines_removed"] for r in drop_repeated_lines(docs).collect()}
+    assert got == {0: 0, 1: 0, 2: 1, 3: 0, 4: 0, 5: 1, 6: 1}
