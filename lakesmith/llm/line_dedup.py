@@ -23,8 +23,7 @@ from lakesmith.llm.semi_joins import might_match, with_partner
 from lakesmith.sources.tables import read_table
 from lakesmith.workspace import shared_root
 
-#: Shorter lines are never removed, shorter lines only as exact copies.
-MIN_WORDS = 3
+#: Shorter lines are removed only as exact copies.
 MIN_EDIT_WORDS = 5
 
 TEXT_KEY = ["unnamed", "id", "body"]
@@ -120,7 +119,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         docs.select(*_text_key(), F.split("text", "\n").alias("lines"))
         .select(*TEXT_KEY, F.posexplode("lines").alias("position", "line"))
         .select(*ORDER, _words(F.col("line")).alias("words"))
-        .where(F.size("words") >= MIN_WORDS)
+        .where(F.size("words") > 0)
         .select(*ORDER, "words", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"))
     )
 
@@ -187,8 +186,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Documents are ordered by doc_id, null last, and lines by their place.  A
     line goes if an earlier line has the same words or, for lines of five words
-    or more, is one edited word away.  Lines of one or two words stay.  The
-    other lines keep their characters and order; a text may become empty.  Rows
+    or more, is one edited word away.  Lines without words stay.  The other
+    lines keep their characters and order; a text may become empty.  Rows
     that repeat both id and text count as one document and keep the same lines.
     Null texts stay null.  Other columns stay, but for lines_removed, which is
     replaced.

@@ -106,9 +106,9 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark):
         for line in (text or "").split("\n"):
             words = line.split()
             near = [s for s in seen if s == words or (min(len(s), len(words)) >= 5 and _distance(s, words) <= 1)]
-            if len(words) < 3 or not near:
+            if not words or not near:
                 kept.append(line)
-            if len(words) >= 3:
+            if words:
                 seen.append(words)
         want[i] = None if text is None else "\n".join(kept)
     docs = spark.createDataFrame([(i, t, "x", 5) for i, t in enumerate(texts)], "doc_id long, text string, h1 string, lines_removed int")
