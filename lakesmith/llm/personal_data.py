@@ -2,8 +2,8 @@
 
 Email addresses, IP addresses, payment cards and phone numbers of the usual
 forms are found by expression.  They are seeds for the rest: the words around
-them are patterns, and every word with a digit or an at sign is an instance of
-the patterns around it.  Patterns are scored by the instances they have and
+them are patterns, and every other word with a digit or an at sign is an
+instance of the patterns around it; neighbouring groups of digits are one.  Patterns are scored by the instances they have and
 instances by their patterns, in turns.  A pattern whose instances are nearly
 all of one kind then marks its other instances as that kind, such as a phone
 number written without its country code.
@@ -27,8 +27,10 @@ CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = r"^0*(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"
 KINDS = ("email", "ip", "card", "phone")
-#: Words that may be identifiers, and the shortest of them.
-INSTANCE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# A group of digits, but for IP addresses, which are identifiers of their own.
+_GROUP = r"\(?(?![0-9]++(?:\.[0-9]++){3})[0-9][0-9().-]*+"
+#: Words and spaced numbers that may be identifiers, and the shortest of them.
+INSTANCE = rf"(?<!\S)(?:\+?{_GROUP}(?: {_GROUP}(?![A-Za-z@]))*+\S*+|[^\s0-9@]*+[0-9@]\S*+)"
 INSTANCE_LENGTH = 6
 
 ROUNDS = 3
@@ -37,6 +39,7 @@ SUPPORT = 5
 CONFIDENCE = 0.8
 
 _SPANS = "array<struct<start:bigint,place:int,end:bigint,kind:string>>"
+_SEEDS = "array<struct<start:bigint,place:int,end:bigint,kind:string,value:bigint,patterns:array<string>>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -81,8 +84,18 @@ def passes_luhn(value: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
+def _contexts(match: Column) -> Column:
+    """The patterns around a match: the words next to it, without what is joined to it; none where another match is next."""
+    before = F.substr(match["before"], F.greatest(F.length(match["before"]) - 60, F.lit(1)))
+    after = F.substr(match["after"], F.lit(1), F.lit(60))
+    return F.array(
+        F.concat(F.lit("after "), F.lower(F.regexp_extract(before, r"(\S+)\s+\S*$", 1))),
+        F.concat(F.lit("before "), F.lower(F.regexp_extract(after, r"^\S*\s+(\S+)", 1))),
+    )
+
+
 def usual_forms(text: Column) -> Column:
-    """Spans of the fixed forms, by start and then in the order of ``KINDS``."""
+    """Spans of the fixed forms with their patterns, by start and then in the order of ``KINDS``."""
     kinds = (
         (EMAIL, lambda v: F.lit(True)),
         (IP, lambda v: F.forall(F.split(v, r"\."), lambda p: p.rlike(BYTE))),
@@ -96,30 +109,36 @@ def _spans_of(text: Column, place: int, pattern: str, valid: Callable[[Column],
     kept = F.filter(matches(text, pattern), lambda m: valid(m["value"]))
     kind = F.lit(KINDS[place]).alias("kind")
     return F.transform(
-        kept, lambda m: F.struct(m["start"].alias("start"), F.lit(place).alias("place"), m["end"].alias("end"), kind)
-    ).cast(_SPANS)
-
+        kept,
+        lambda m: F.struct(
+            m["start"].alias("start"),
+            F.lit(place).alias("place"),
+            m["end"].alias("end"),
+            kind,
+            F.xxhash64(m["value"]).alias("value"),
+            _contexts(m).alias("patterns"),
+        ),
+    ).cast(_SEEDS)
 
-def _instances(text: Column, known: Column) -> Column:
-    """Possible identifiers with the patterns around them and the kind they are known as."""
-    long = F.filter(matches(text, INSTANCE), lambda m: F.length(m["value"]) >= INSTANCE_LENGTH)
 
-    def context(gap: Column, side: str) -> Column:
-        word = F.regexp_extract(gap, r"(\S+)\s*$" if side == "after" else r"^\s*(\S+)", 1)
-        return F.concat(F.lit(f"{side} "), F.lower(word))
+def _instances(text: Column, seeds: Column) -> Column:
+    """The seeds, each as a whole, and other possible identifiers, with the patterns around them and the kind, if known."""
 
-    def described(m: Column) -> Column:
-        same = F.filter(known, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
-        # a neighbouring identifier stands for its form, with 0 for all digits
+    def described(start: Column, end: Column, value: Column, kind: Column, patterns: Column) -> Column:
         return F.struct(
-            m["start"].alias("start"),
-            m["end"].alias("end"),
-            F.xxhash64(m["value"]).alias("value"),
-            F.get(same, F.lit(0))["kind"].alias("kind"),
-            F.array(context(F.substr(m["before"], F.greatest(F.length(m["before"]) - 60, F.lit(1))), "after"), context(F.substr(m["after"], F.lit(1), F.lit(60)), "before")).alias("patterns"),
+            start.alias("start"), end.alias("end"), value.alias("value"), kind.alias("kind"), patterns.alias("patterns")
         )
 
-    return F.transform(long, described)
+    others = F.filter(
+        matches(text, INSTANCE),
+        lambda m: (F.length(m["value"]) >= INSTANCE_LENGTH)
+        & ~F.exists(seeds, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])),
+    )
+    unknown = F.lit(None).cast("string")
+    return F.concat(
+        F.transform(seeds, lambda s: described(s["start"], s["end"], s["value"], s["kind"], s["patterns"])),
+        F.transform(others, lambda m: described(m["start"], m["end"], F.xxhash64(m["value"]), unknown, _contexts(m))),
+    )
 
 
 def telling_patterns(instances: DataFrame) -> DataFrame:
@@ -173,14 +192,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     key = ["unnamed", "id", "body"]
     scanned = (
         docs.select("doc_id", text.alias("text"))
-        .select("doc_id", "text", usual_forms(F.col("text")).alias("base"))
+        .select("doc_id", "text", usual_forms(F.col("text")).alias("seeds"))
         .select(
             "doc_id",
             F.col("doc_id").isNull().alias("unnamed"),
             F.coalesce("doc_id", F.lit(0)).alias("id"),
             F.xxhash64("text").alias("body"),
-            "base",
-            _instances(F.col("text"), F.col("base")).alias("instances"),
+            F.transform("seeds", lambda s: F.struct(s["start"], s["place"], s["end"], s["kind"])).cast(_SPANS).alias("base"),
+            _instances(F.col("text"), F.col("seeds")).alias("instances"),
         )
         .checkpoint()
     )

@@ -49,6 +49,25 @@ def test_usual_forms_and_those_that_contexts_reveal(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_spaced_numbers_teach_the_words_on_either_side(spark):
+    # all identifiers are made up for the test
+    def card(i):
+        digits = f"41111111111{1000 + i}"
+        odd = sum(sum(divmod(2 * int(d), 10)) for d in digits[::-2])
+        digits += str(-(odd + sum(int(d) for d in digits[-2::-2])) % 10)
+        return " ".join(digits[k : k + 4] for k in range(0, 16, 4))
+
+    other = [a + b for a in "abcdef" for b in "ghijkl"]
+    texts = [f"{w} call +1 (974) 555-{3000 + i} {w}" for i, w in enumerate(other[:30])]
+    texts += [f"{w} charge {card(i)}, {w}" for i, w in enumerate(other[:30])]
+    texts += ["so call 555-7777 soon", "so call 974 555 7778 then", "so charge 4111 1111 1111 1112 again", "at 1.2.3.4 555-7779 x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in personal_data.find_personal_data(docs).collect()}
+    assert all([s["kind"] for s in got[i]["spans"]] == ["phone" if i < 30 else "card"] for i in range(60))
+    found = [[(s["kind"], texts[i][s["start"] : s["end"]]) for s in got[i]["spans"]] for i in range(60, 64)]
+    assert found == [[("phone", "555-7777")], [("phone", "974 555 7778")], [("card", "4111 1111 1111 1112")], [("ip", "1.2.3.4")]]
+
+
 def test_sources_reach_their_targets(spark):
     random_ = random.Random(6)
     rows = [(i, "w " * random_.randrange(0, 60), random_.choice(["a", "a", "a", "a", "b", "c", None]), 1) for i in range(3000)]
