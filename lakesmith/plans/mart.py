@@ -122,7 +122,7 @@ def build_star_schema(feed: DataFrame, folder: str, names: Sequence[str] = STAR_
         FACT_TABLE: lambda: fact_table(spark.table(TRUSTED_TABLE)),
         DATE_TABLE: lambda: date_dimension(spark.table(FACT_TABLE)),
     }
-    return {name: f"{folder}/{replace_table(build(), name, f'{folder}/{name}')}" for name, build in builders.items() if name in names}
+    return {name: replace_table(build(), name, f"{folder}/{name}") for name, build in builders.items() if name in names}
 
 
 def run_mart(feed: DataFrame, folder: str) -> DataFrame:

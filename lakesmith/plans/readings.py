@@ -100,8 +100,7 @@ def run_trusted_readings(feed: DataFrame, output_path: str, quarantine_path: str
         quarantined_readings(feed).write.mode("append").parquet(quarantine_path)
     if n_failures:
         raise TrustedValidationFailed(n_failures)
-    replace_parquet(candidates, output_path)
-    return spark.read.parquet(output_path)
+    return spark.read.parquet(replace_parquet(candidates, output_path))
 
 
 # Queries over the reading feed -------------------------------------------------

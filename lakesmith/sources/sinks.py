@@ -3,23 +3,55 @@
 Partitioned writes use dynamic partition overwrite: Spark stages the files of
 a run and moves each written partition into place at commit, so a stopped
 write leaves no partial partition visible and partitions the run does not
-touch stay as they were.
+touch stay as they were.  Whole tables are replaced by writing a new version and
+switching to it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmith.workspace import shared_root
+from lakesmith.sources.tables import read_saved
+
+#: Table of the versions of a replaced table, newest with the highest number.
+SWITCHES = "_switches"
 
 
 def replace_parquet(df: DataFrame, path: str) -> str:
-    """Replace the unpartitioned Parquet table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Replace the Parquet table at ``path``, which ``read_current`` reads, and return the new rows' folder.
+
+    The rows go to a folder of their own below ``path``.  Only when all are there
+    does one small file make that folder the current one, so a write that stops at
+    any point leaves the old table as it was.  Earlier versions stay for readers
+    that still use them."""
+    spark = df.sparkSession
+    folder = f"version-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{folder}")
+    _switch(spark, path, folder)
+    return f"{path}/{folder}"
+
+
+def _switch(spark: SparkSession, path: str, folder: str) -> None:
+    """Make ``folder`` the current version of the table at ``path``."""
+    latest = _latest(spark, path)
+    number = latest["number"] + 1 if latest else 1
+    switch = spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(folder).alias("folder"))
+    switch.coalesce(1).write.mode("append").parquet(f"{path}/{SWITCHES}")
+
+
+def _latest(spark: SparkSession, path: str) -> Row | None:
+    switches = read_saved(spark, f"{path}/{SWITCHES}")
+    return switches and switches.agg(F.max(F.struct("number", "folder")).alias("s")).first()["s"]
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows of a table that ``replace_parquet`` writes; None before the first."""
+    latest = _latest(spark, path)
+    return latest and spark.read.parquet(f"{path}/{latest['folder']}")
 
 
 def write_partitions(
@@ -50,15 +82,21 @@ def write_partitions(
 
 
 def replace_table(df: DataFrame, name: str, path: str) -> str:
-    """Create or replace catalog table ``name`` stored as Parquet at ``path``.
-
-    The new rows are computed and saved in the checkpoint folder before the old
-    table goes, so a failing job leaves the old table as it was."""
-    shared_root(df.sparkSession)
-    df = df.checkpoint()
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
-    return name
+    """Create or replace catalog table ``name``, stored as Parquet below ``path``; returns its folder.
+
+    The new rows are saved beside the old ones first.  Then the table is pointed to
+    them in one step; only a table whose columns change is dropped and made again."""
+    spark = df.sparkSession
+    folder = replace_parquet(df, path)
+    columns = spark.read.parquet(folder).schema
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema.simpleString() == columns.simpleString():
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return folder
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=columns)
+    return folder
 
 
 def write_stats(spark: SparkSession, path: str, partitions: DataFrame | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from lakesmith.operators.contracts import Contract, MissingColumns, coerce, coer
 from lakesmith.plans import mart, readings
 from lakesmith.sources.api import landed_records
 from lakesmith.sources.http import fetch
+from lakesmith.sources.sinks import read_current
 
 
 def test_strict_cast_rounds_and_fails(spark):
@@ -63,7 +64,7 @@ def test_mart_job_builds_tables_and_dictionary(spark, data_dir, tmp_out):
     assert described[("trusted", "data")] == "string"
     assert described[("fato_principal", "data")] == "date"
     assert described[("dim_tempo", "dia_semana")] == "bigint"
-    assert spark.read.parquet(f"{tmp_out}/features").count() > 0
+    assert read_current(spark, f"{tmp_out}/features").count() > 0
     _, missing = mart.describe_tables(spark, ["fato_principal", "no_such_table"])
     assert missing == ["no_such_table"]
     assert spark.table("fato_principal").where(F.col("id") <= 0).count() == 0
@@ -137,6 +138,38 @@ def test_failed_rebuild_leaves_the_old_table(spark, tmp_out):
     assert spark.table("rebuilt").count() == 3
 
 
+def test_a_write_that_stops_anywhere_leaves_the_old_version(spark, tmp_out, monkeypatch):
+    from lakesmith.sources import sinks
+
+    path = f"{tmp_out}/table"
+    assert sinks.read_current(spark, path) is None
+    sinks.replace_parquet(spark.range(3), path)
+    with pytest.raises(Exception, match="stop here"):
+        sinks.replace_parquet(spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("stop here"))).alias("id")), path)
+    assert sinks.read_current(spark, path).count() == 3
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_switch", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            sinks.replace_parquet(spark.range(4), path)
+    assert sinks.read_current(spark, path).count() == 3
+    # a table may be replaced by rows computed from itself
+    sinks.replace_parquet(sinks.read_current(spark, path).where("id > 0"), path)
+    assert sinks.read_current(spark, path).count() == 2
+
+
+def test_replaced_tables_follow_new_rows_and_new_columns(spark, tmp_out):
+    from lakesmith.sources.sinks import replace_table
+
+    for rows in (spark.range(2), spark.range(5), spark.range(4).withColumn("more", F.lit("x"))):
+        replace_table(rows, "followed", f"{tmp_out}/followed")
+        assert spark.table("followed").columns == rows.columns
+        assert spark.table("followed").count() == rows.count()
+
+
 def test_broken_connections_are_recorded_as_calls_without_a_response(monkeypatch):
     import http.client
 
