@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesmith.functions.casts import stated_text, tolerant_cast
+
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -62,21 +64,30 @@ class MissingColumns(Exception):
 
 
 def coerce(df: DataFrame, declared: dict[str, str]) -> DataFrame:
-    """Require the declared columns and coerce them to their types with
-    ``try_cast``; extra columns pass through unchanged.  The raw value of
-    each declared column is kept as ``_raw_<name>`` for ``coercible``."""
+    """Require the declared columns and convert those of another type with
+    ``tolerant_cast``; extra columns pass through unchanged.  The former values of
+    a converted column are kept as ``_raw_<name>``."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    other = converted(df, declared)
+    raw = [F.col(c).alias(f"_raw_{c}") for c in other]
+    cols = [tolerant_cast(F.col(c), types[c], other[c]).alias(c) if c in other else F.col(c) for c in df.columns]
+    return df.select(*cols, *raw)
+
+
+def converted(df: DataFrame, declared: dict[str, str]) -> dict[str, str]:
+    """The declared columns that have another type in ``df``.  Raises
+    ``MissingColumns`` for those that it lacks."""
     missing = [c for c in declared if c not in df.columns]
     if missing:
         raise MissingColumns(missing)
-    raw = [F.col(c).alias(f"_raw_{c}") for c in declared]
-    cols = [F.col(c).try_cast(declared[c]).alias(c) if c in declared else F.col(c) for c in df.columns]
-    return df.select(*cols, *raw)
+    types = dict(df.dtypes)
+    return {c: t for c, t in declared.items() if types[c] != t}
 
 
 def coercible(column: str, type_name: str) -> RowCheck:
-    """Check that a non-null raw value survived the cast to its type."""
-    raw = F.col(f"_raw_{column}")
-    return RowCheck(column, f"dtype_{type_name}", raw.isNotNull() & F.col(column).isNull(), raw.cast("string"))
+    """Check that what a converted column stated survived the conversion to its type."""
+    raw = F.col(f"_raw_{column}").cast("string")
+    return RowCheck(column, f"dtype_{type_name}", stated_text(raw, type_name).isNotNull() & F.col(column).isNull(), raw)
 
 
 def not_null(column: str) -> RowCheck:

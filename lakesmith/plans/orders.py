@@ -22,6 +22,9 @@ from lakesmith.functions.text import category_label, region_label
 from lakesmith.operators.contracts import (
     Contract,
     at_least_zero,
+    coerce,
+    coercible,
+    converted,
     failed_checks,
     failure_cases,
     first_failure,
@@ -88,6 +91,9 @@ def order_contract() -> Contract:
     )
 
 
+#: Types of the declared columns, as ``DataFrame.dtypes`` writes them.
+ORDER_TYPES = {"id_pedido": "string", "ano": "bigint", "mes": "bigint", "categoria": "string", "regiao": "string", "valor": "double"}
+
 TRUSTED_SCHEMA = T.StructType(
     [
         T.StructField("id_pedido", T.StringType()),
@@ -161,32 +167,60 @@ def run_audited_orders(
     check_contract: bool = True,
     quarantine_path: str | None = None,
 ) -> DataFrame:
-    """The audited job.  Writes rows that break the contract to the quarantine
-    table, if one is named, stops on the first contract failure, tags the rows
-    once, appends the audit rows, raises ``QualityGateFailed`` above the limit
-    and otherwise replaces the written year/month partitions under
-    ``trusted_path``.  Returns the stats of the partitions written (files, mib, rows)."""
-    spark = feed.sparkSession
+    """The audited job.  Requires the declared columns and converts them to
+    their types, writes rows that break the contract to the quarantine table, if
+    one is named, stops on the first contract failure (values that cannot be
+    converted come first), tags the rows once and publishes them.  Returns the
+    stats of the partitions written (files, mib, rows)."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    typed = coerce(feed, ORDER_TYPES)
     if quarantine_path:
         quarantine_contract_failures(feed, quarantine_path)
+    conversions, feed = conversion_contract(feed), typed
     if check_contract:
+        if conversions.row_checks:
+            raise_on_first_failure(first_failure(violation_counts(feed, conversions)).first())
         raise_on_first_failure(first_failure(violation_counts(contract_input(feed), order_contract())).first())
-    shared_root(spark)
+    shared_root(feed.sparkSession)
     # ledger, audit, gate and write must see the same tags: cut the lineage once
-    tagged = tag_orders(feed).checkpoint()
+    return publish_orders(tag_orders(feed).checkpoint(), trusted_path, audit_path, started, limit_pct)
+
+
+def publish_orders(
+    tagged: DataFrame, trusted_path: str, audit_path: str, started: dt.datetime, limit_pct: float = DEFAULT_LIMIT_PCT
+) -> DataFrame:
+    """Append the audit rows of saved tags, raise ``QualityGateFailed`` above the
+    limit and otherwise replace the written year/month partitions under
+    ``trusted_path``.  Returns their stats."""
     audit = audit_rows(tagged, DUPLICATE, order_rules(), _run_at(started), limit_pct)
     audit.write.mode("append").parquet(audit_path)
     enforce_gate(gate_verdict(quality_summary(tagged), limit_pct).first())
     cleaned = clean_orders(tagged)
     write_partitions(cleaned, trusted_path, list(PARTITION_COLUMNS))
-    return write_stats(spark, trusted_path, cleaned.select(*PARTITION_COLUMNS))
+    return write_stats(tagged.sparkSession, trusted_path, cleaned.select(*PARTITION_COLUMNS))
+
+
+def conversion_contract(feed: DataFrame) -> Contract:
+    """One check for every declared column that has another type in ``feed``."""
+    return Contract([coercible(c, t) for c, t in converted(feed, ORDER_TYPES).items()])
+
+
+def checked_orders(feed: DataFrame) -> DataFrame:
+    """The rows with their declared columns converted, and ``failed_checks``: the
+    values that cannot be converted and, for in-scope rows, the broken checks of
+    the contract."""
+    scoped = F.when(F.col("ano").between(*YEAR_RANGE), failed_checks(order_contract())).otherwise(F.array().cast("array<string>"))
+    failed = F.concat(failed_checks(conversion_contract(feed)).cast("array<string>"), scoped)
+    return coerce(feed, ORDER_TYPES).withColumn("failed_checks", failed)
 
 
 def contract_failures(feed: DataFrame) -> DataFrame:
-    """Every in-scope row that breaks the contract, unchanged, with its
+    """Every row that ``checked_orders`` finds fault with, unchanged, with its
     failed_checks; a row delivered twice is there twice."""
-    return in_scope(feed).withColumn("failed_checks", failed_checks(order_contract())).where(F.size("failed_checks") > 0)
+    other = converted(feed, ORDER_TYPES)
+    # rows of typed feeds can only fail in scope, which the scan can filter
+    failing = checked_orders(feed if other else in_scope(feed)).where(F.size("failed_checks") > 0)
+    return failing.select(*[F.col(f"_raw_{c}" if c in other else c).alias(c) for c in feed.columns], "failed_checks")
 
 
 def quarantine_contract_failures(feed: DataFrame, path: str) -> None:

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("reading_log", "order_feed", "raw_files", "api_calls")
+TABLES = ("reading_log", "order_feed", "raw_files", "api_calls", "order_exports")
 
 
 def duckdb_rows(sql: str, root: str, tables=TABLES) -> tuple[list[str], list[tuple]]:
