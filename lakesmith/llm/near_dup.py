@@ -43,7 +43,7 @@ BAND_MINIMA = 5
 ESTIMATE_SLACK = 0.17
 #: Another round of hubs is worth it while more pairs than this, per bucket member, lie between components.
 PAIRS_PER_MEMBER = 32
-#: Bucket members that are compared with each other at once (some 80 KB).
+#: Bucket members that are compared with each other at once (some 40 KB).
 BLOCK_MEMBERS = 128
 #: Hashes that one pass of the minima holds, sized for a core's cache.
 SLICE = 1 << 14
@@ -58,9 +58,9 @@ def _universal(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def minima(sets: list[np.ndarray], n: int) -> np.ndarray:
-    """The ``n`` hash minima of each non-empty set, as 32-bit values."""
+    """The ``n`` hash minima of each non-empty set, of which 16 bits tell them apart."""
     factors, offsets = _universal(n)
-    found = np.empty((len(sets), n), dtype=np.uint32)
+    found = np.empty((len(sets), n), dtype=np.uint16)
     begin = 0
     while begin < len(sets):
         end, held = begin + 1, len(sets[begin])
@@ -73,7 +73,8 @@ def minima(sets: list[np.ndarray], n: int) -> np.ndarray:
         for k in range(n):
             np.multiply(values, factors[k], out=hashed)
             np.add(hashed, offsets[k], out=hashed)
-            found[begin:end, k] = np.minimum.reduceat(hashed, starts) >> np.uint64(32)
+            # the highest bits are 0 for large sets, the next ones are not
+            found[begin:end, k] = (np.minimum.reduceat(hashed, starts) >> np.uint64(32)).astype(np.uint16)
         begin = end
     return found
 
@@ -111,7 +112,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _buckets(classes: DataFrame) -> DataFrame:
     """Rows (bucket, band, node) of the buckets that hold several classes."""
-    width = 4 * BAND_MINIMA
+    width = 2 * BAND_MINIMA
     keys = F.array(*[F.xxhash64(F.lit(b), F.substring("minima", b * width + 1, width)) for b in range(BANDS)])
     rows = classes.select(F.posexplode(keys).alias("band", "bucket"), "node")
     shared = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
@@ -125,7 +126,7 @@ def _similar(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFr
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (
-                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in ("a", "b")
+                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in ("a", "b")
             )
             keep = pa.array((left == right).mean(axis=1) >= least)
             yield batch.select(["u", "v"]).filter(keep)
@@ -201,7 +202,7 @@ def _similar_between(placed: DataFrame, sketches: DataFrame, similarity: float)
                 column = batch[side]
                 node, component, lows = column.flatten().flatten()
                 edges = column.offsets.to_numpy() - column.offsets[0].as_py()
-                rows = np.frombuffer(b"".join(lows.to_pylist()), np.uint32).reshape(len(lows), -1)
+                rows = np.frombuffer(b"".join(lows.to_pylist()), np.uint16).reshape(len(lows), -1)
                 sides.append((edges, node.to_numpy(), component.to_numpy(), rows))
             for k, (band, same) in enumerate(zip(batch["band"].to_pylist(), batch["same"].to_pylist())):
                 (n1, c1, r1), (n2, c2, r2) = (tuple(x[e[k] : e[k + 1]] for x in rest) for e, *rest in sides)
