@@ -21,6 +21,10 @@ from lakesmith.sources.tables import read_table
 from lakesmith.workspace import run_folder
 
 
+#: A single edited word changes two shingles of this many words; of longer ones it changes more.
+SHINGLE_WORDS = 2
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier, learned from the labels, scores below 0.5."""
     labels = read_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
@@ -41,7 +45,7 @@ def drop_earlier_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    groups = near_duplicates(docs, SHINGLE_WORDS).where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"))
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -125,6 +125,15 @@ def test_benchmark_items_with_one_edited_word_are_found(spark):
     assert {(r["doc_id"], leak["item_id"]) for r in got for leak in r["leaks"]} == want
 
 
+def test_pipeline_drops_copies_with_scattered_edits(spark):
+    words = [f"w{i}" for i in range(200)]
+    # one word in fifteen replaced
+    edited = [f"x{i}" if i % 15 == 7 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text of its own")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_pipeline_keeps_the_columns_and_clean_documents(spark, data_dir, tmp_out):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")
