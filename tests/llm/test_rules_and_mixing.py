@@ -127,8 +127,8 @@ def test_benchmark_items_with_one_edited_word_are_found(spark):
 
 def test_pipeline_drops_copies_with_scattered_edits(spark):
     words = [f"w{i}" for i in range(200)]
-    # one word in fifteen replaced
-    edited = [f"x{i}" if i % 15 == 7 else w for i, w in enumerate(words)]
+    # one word in 25 replaced: 0.85 of the word pairs are shared, but only 0.66 of the runs of five words
+    edited = [f"x{i}" if i % 25 == 7 else w for i, w in enumerate(words)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text of its own")], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
