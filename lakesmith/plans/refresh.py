@@ -9,19 +9,30 @@ nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmith.plans.features import write_feature_store
-from lakesmith.plans.mart import DATE_TABLE, FACT_TABLE, STAR_TABLES, build_star_schema, describe_tables
-from lakesmith.plans.readings import quarantined_readings
+from lakesmith.plans.features import FEATURE_STORE_SQL, write_feature_store
+from lakesmith.plans.mart import (
+    DATE_TABLE,
+    FACT_TABLE,
+    MART_DATE_DIMENSION_SQL,
+    MART_FACT_SQL,
+    STAR_TABLES,
+    TRUSTED_TABLE,
+    build_star_schema,
+    describe_tables,
+    run_mart,
+)
+from lakesmith.plans.readings import quarantined_readings, readings
 from lakesmith.plans.run_record import run_steps
 from lakesmith.sources.api import OK_STATUS, dataset_of, land_calls
 from lakesmith.sources.http import Transport, fetch
 from lakesmith.sources.raw_files import BASIC, scan_tolerant
 from lakesmith.sources.sinks import read_current, replace_parquet
+from lakesmith.workspace import run_folder
 
 
 def fetched_readings(calls: DataFrame) -> DataFrame:
@@ -77,3 +88,38 @@ def refreshed_facts(spark: SparkSession) -> DataFrame:
     return spark.table(FACT_TABLE).join(spark.table(DATE_TABLE), "data").select(
         "id", "valor", "data", "ano", "mes", "trimestre", "dia_semana"
     )
+
+
+def table_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named table: rows, first_data and last_data, and the total of its
+    amounts, which is null for tables without amounts."""
+    found = None
+    for name, table in tables.items():
+        total = F.coalesce(F.sum("valor"), F.lit(0.0)) if "valor" in table.columns else F.lit(None).cast("double")
+        day = F.col("data").cast("date")
+        figures = table.agg(
+            F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_data"), F.max(day).alias("last_data"), total.alias("total")
+        ).select(F.lit(name).alias("table_name"), "*")
+        found = figures if found is None else found.unionByName(figures)
+    return found
+
+
+def mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build star schema, feature table and data dictionary in one run, and
+    summarize what each table holds."""
+    folder = run_folder(spark, "mart")
+    replace_parquet(run_mart(readings(spark, root), folder), f"{folder}/dictionary")
+    tables = {name: spark.table(name) for name in STAR_TABLES}
+    return table_figures(tables | {"features": read_current(spark, f"{folder}/features")})
+
+
+# DuckDB statement of the same result, used by the tests ------------------------
+
+_FIGURES = "count(*) AS rows, min(data) AS first_data, max(data) AS last_data"
+
+MART_REFRESH_SQL = f"""
+SELECT name AS table_name, {_FIGURES}, coalesce(sum(valor), 0) AS total
+FROM ({MART_FACT_SQL}), (VALUES ('{TRUSTED_TABLE}'), ('{FACT_TABLE}')) names(name) GROUP BY name
+UNION ALL SELECT '{DATE_TABLE}', {_FIGURES}, NULL FROM ({MART_DATE_DIMENSION_SQL})
+UNION ALL SELECT 'features', {_FIGURES}, coalesce(sum(valor), 0) FROM ({FEATURE_STORE_SQL})
+"""
