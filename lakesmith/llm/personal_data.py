@@ -33,6 +33,9 @@ _GROUP = r"\(?(?![0-9]++(?:\.[0-9]++){3})[0-9][0-9().-]*+"
 INSTANCE = rf"(?<!\S)(?:\+?{_GROUP}(?: {_GROUP}(?![A-Za-z@]))*+\S*+|[^\s0-9@]*+[0-9@]\S*+)"
 INSTANCE_LENGTH = 6
 
+#: Long arrays are worked on in blocks of this length, so that texts with very many matches take about linear time.
+BLOCK = 64
+
 ROUNDS = 3
 #: A pattern counts with this many different instances of its kind and this confidence.
 SUPPORT = 5
@@ -42,6 +45,41 @@ _SPANS = "array<struct<start:bigint,place:int,end:bigint,kind:string>>"
 _SEEDS = "array<struct<start:bigint,place:int,end:bigint,kind:string,value:bigint,patterns:array<string>>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """Array ``values``, which is not empty, cut into blocks."""
+    return F.transform(F.sequence(F.lit(1), F.size(values), F.lit(BLOCK)), lambda at: F.slice(values, at, F.lit(BLOCK)))
+
+
+def _running_sums(values: Column) -> Column:
+    """For each of ``values`` the sum up to and with it.
+
+    Appending copies an array, so long ones are summed in blocks."""
+
+    def total(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0).cast("bigint"), lambda s, v: s + v)
+
+    def running(part: Column, start: Column) -> Column:
+        none = F.struct(F.array().cast("array<bigint>").alias("sums"), start.alias("now"))
+        return F.aggregate(
+            part,
+            none,
+            lambda s, v: F.struct(F.array_append(s["sums"], s["now"] + v).alias("sums"), (s["now"] + v).alias("now")),
+            lambda s: s["sums"],
+        )
+
+    def in_blocks(parts: Column) -> Column:
+        reached = running(F.transform(parts, total), F.lit(0).cast("bigint"))
+        return F.flatten(F.zip_with(parts, reached, lambda part, end: running(part, end - total(part))))
+
+    short = F.size(values) <= BLOCK
+    return F.when(short, running(values, F.lit(0).cast("bigint"))).otherwise(_bound(_blocks(values), in_blocks))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` as (start, end, value, before, after).
 
@@ -51,18 +89,12 @@ def matches(text: Column, pattern: str) -> Column:
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda g, v: F.struct(F.length(g).alias("gap"), F.length(v).alias("length")))
-    none = F.struct(F.array().cast("array<bigint>").alias("starts"), F.lit(0).cast("bigint").alias("at"))
-    starts = F.aggregate(
-        pairs,
-        none,
-        lambda s, p: F.struct(F.concat(s["starts"], F.array(s["at"] + p["gap"])).alias("starts"), (s["at"] + p["gap"] + p["length"]).alias("at")),
-        lambda s: s["starts"],
-    )
+    lengths = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda g, v: (F.length(g) + F.length(v)).cast("bigint"))
+    ends = _bound(lengths, _running_sums)
     found = F.transform(
-        F.arrays_zip(values.alias("value"), starts.alias("start"), F.slice(gaps, F.lit(1), F.size(values)).alias("before"), F.slice(gaps, F.lit(2), F.size(values)).alias("after")),
+        F.arrays_zip(values.alias("value"), ends.alias("end"), F.slice(gaps, F.lit(1), F.size(values)).alias("before"), F.slice(gaps, F.lit(2), F.size(values)).alias("after")),
         lambda m: F.struct(
-            m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"), m["value"].alias("value"), m["before"].alias("before"), m["after"].alias("after")
+            (m["end"] - F.length(m["value"])).alias("start"), m["end"].alias("end"), m["value"].alias("value"), m["before"].alias("before"), m["after"].alias("after")
         ),
     )
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>"))
@@ -129,11 +161,22 @@ def _instances(text: Column, seeds: Column) -> Column:
             start.alias("start"), end.alias("end"), value.alias("value"), kind.alias("kind"), patterns.alias("patterns")
         )
 
-    others = F.filter(
-        matches(text, INSTANCE),
-        lambda m: (F.length(m["value"]) >= INSTANCE_LENGTH)
-        & ~F.exists(seeds, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])),
+    def overlaps(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (a["end"] > b["start"])
+
+    def outside(blocks: Column) -> Column:
+        """Long words that overlap no seed; only blocks of seeds around a word are searched."""
+        return F.filter(
+            matches(text, INSTANCE),
+            lambda m: (F.length(m["value"]) >= INSTANCE_LENGTH)
+            & ~F.exists(blocks, lambda b: overlaps(b, m) & F.exists(b["seeds"], lambda s: overlaps(s, m))),
+        )
+
+    ranges = F.transform(
+        F.when(F.size(seeds) > 0, _blocks(seeds)).otherwise(F.array().cast(f"array<{_SEEDS}>")),
+        lambda b: F.struct(b[0]["start"].alias("start"), F.array_max(F.transform(b, lambda s: s["end"])).alias("end"), b.alias("seeds")),
     )
+    others = _bound(ranges, outside)
     unknown = F.lit(None).cast("string")
     return F.concat(
         F.transform(seeds, lambda s: described(s["start"], s["end"], s["value"], s["kind"], s["patterns"])),

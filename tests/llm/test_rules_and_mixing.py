@@ -68,6 +68,17 @@ def test_spaced_numbers_teach_the_words_on_either_side(spark):
     assert found == [[("phone", "555-7777")], [("phone", "974 555 7778")], [("card", "4111 1111 1111 1112")], [("ip", "1.2.3.4")]]
 
 
+def test_texts_with_very_many_matches_keep_their_places(spark):
+    # all identifiers are made up for the test; the counts lie around the block length
+    texts = [" ".join(f"é{i % 7} u{i}@mail.example, ref{i}00000 +97455{i:05d}0" for i in range(n)) for n in (1, 63, 64, 65, 129, 3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.find_personal_data(docs).collect():
+        text = texts[r["doc_id"]]
+        want = [("email", *m.span()) for m in re.finditer(r"u\d+@mail\.example", text)] + [("phone", *m.span()) for m in re.finditer(r"\+\d+", text)]
+        assert [(s["kind"], s["start"], s["end"]) for s in r["base"]] == sorted(want, key=lambda s: s[1])
+        assert all(any(s[1] == b["start"] for b in r["spans"]) for s in want)
+
+
 def test_sources_reach_their_targets(spark):
     random_ = random.Random(6)
     rows = [(i, "w " * random_.randrange(0, 60), random_.choice(["a", "a", "a", "a", "b", "c", None]), 1) for i in range(3000)]
