@@ -9,8 +9,8 @@ these links.
    of which only one document goes on.
 2. Minima are cut into bands.  Classes that agree in a whole band share a
    bucket and are candidates.
-3. Candidates whose minima disagree too often are left out; the others are
-   confirmed on the full sets.
+3. Candidates whose minima disagree too often, or whose sets differ too much
+   for sure, are left out; the others are confirmed on the full sets.
 4. Confirmed links are joined to components by large-star and small-star.
 
 A bucket may hold a large share of all classes, so its pairs are never listed.
@@ -43,7 +43,11 @@ BAND_MINIMA = 5
 ESTIMATE_SLACK = 0.17
 #: Another round of hubs is worth it while more pairs than this, per bucket member, lie between components.
 PAIRS_PER_MEMBER = 32
-#: Bucket members that are compared with each other at once (some 40 KB).
+#: Parts that a set's shingles are dealt to, 64 to a word, to bound how much two sets differ.
+PART_WORDS = 16
+#: What is compared before the full sets: the minima, which parts hold an odd number of shingles, and the set's size.
+SKETCH = np.dtype([("minima", "<u2", BANDS * BAND_MINIMA), ("odd", "<u8", PART_WORDS), ("size", "<i8")])
+#: Bucket members that are compared with each other at once (some 60 KB).
 BLOCK_MEMBERS = 128
 #: Hashes that one pass of the minima holds, sized for a core's cache.
 SLICE = 1 << 14
@@ -79,6 +83,34 @@ def minima(sets: list[np.ndarray], n: int) -> np.ndarray:
     return found
 
 
+def sketches_of(sets: list[np.ndarray]) -> np.ndarray:
+    """The sketch of each non-empty set."""
+    found = np.zeros(len(sets), dtype=SKETCH)
+    found["minima"] = minima(sets, BANDS * BAND_MINIMA)
+    found["size"] = [len(s) for s in sets]
+    parts = np.uint64(64 * PART_WORDS)
+    for k, values in enumerate(sets):
+        odd = np.bincount((values % parts).astype(np.int64), minlength=int(parts)) & 1
+        found["odd"][k] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
+    return found
+
+
+def could_link(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the sets of sketches ``a`` and ``b`` may reach ``similarity``.
+
+    A part that is odd in one set only holds a shingle that the other lacks, so
+    the number of such parts never exceeds the shingles that are in one set only.
+    """
+    percent = round(similarity * 100)
+    differing = np.bitwise_count(a["odd"] ^ b["odd"]).sum(axis=-1, dtype=np.int64)
+    possible = differing * (100 + percent) <= (a["size"] + b["size"]) * (100 - percent)
+    return possible & ((a["minima"] == b["minima"]).mean(axis=-1) >= similarity - ESTIMATE_SLACK)
+
+
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), SKETCH)
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     texts = filled(texts)
@@ -89,49 +121,44 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document: n_shingles, digest (of its set) and minima; null where the set is empty."""
+    """Per document: n_shingles, digest (of its set) and sketch; null where the set is empty."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"], shingle_words))
             full = [k for k, s in enumerate(sets) if len(s)]
-            digests, lows = [None] * len(sets), [None] * len(sets)
-            found = minima([sets[k] for k in full], BANDS * BAND_MINIMA)
-            for k, row in zip(full, found):
+            digests, sketches = [None] * len(sets), [None] * len(sets)
+            for k, row in zip(full, sketches_of([sets[k] for k in full])):
                 digests[k] = hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest()
-                lows[k] = row.tobytes()
+                sketches[k] = row.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), pa.array(lows, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "minima"],
+                [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "sketch"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        prints, "doc_id long, n_shingles long, digest binary, minima binary"
+        prints, "doc_id long, n_shingles long, digest binary, sketch binary"
     )
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
     """Rows (bucket, band, node) of the buckets that hold several classes."""
     width = 2 * BAND_MINIMA
-    keys = F.array(*[F.xxhash64(F.lit(b), F.substring("minima", b * width + 1, width)) for b in range(BANDS)])
+    keys = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", b * width + 1, width)) for b in range(BANDS)])
     rows = classes.select(F.posexplode(keys).alias("band", "bucket"), "node")
     shared = rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     return with_partner(rows, shared.where("low < high"), "bucket")
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (u, v) whose minima agree about as often as ``similarity`` asks."""
-    least = similarity - ESTIMATE_SLACK
+    """Pairs (u, v) whose sketches may reach ``similarity``."""
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in ("a", "b")
-            )
-            keep = pa.array((left == right).mean(axis=1) >= least)
-            yield batch.select(["u", "v"]).filter(keep)
+            keep = could_link(_sketches(batch["a"]), _sketches(batch["b"]), similarity)
+            yield batch.select(["u", "v"]).filter(pa.array(keep))
 
-    sides = (sketches.select(F.col("node").alias(n), F.col("minima").alias(c)) for n, c in (("u", "a"), ("v", "b")))
+    sides = (sketches.select(F.col("node").alias(n), F.col("sketch").alias(c)) for n, c in (("u", "a"), ("v", "b")))
     return reduce(lambda p, side: p.join(side, side.columns[0]), sides, pairs).select("u", "v", "a", "b").mapInArrow(
         agree, "u long, v long"
     )
@@ -179,18 +206,17 @@ def _hub_pairs(placed: DataFrame, turn: int) -> DataFrame:
 
 
 def _similar_between(placed: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (u, v) of a bucket's members in different components whose minima agree often enough.
+    """All pairs (u, v) of a bucket's members in different components whose sketches may reach ``similarity``.
 
     Members are dealt to blocks, those of the main component apart, and every
     two blocks meet but two of the main component.  A pair that shares several
     buckets is given by the one of its first common band.
     """
-    least = similarity - ESTIMATE_SLACK
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_MEMBERS)) * 2 + (F.col("component") != F.col("main")).cast("int")
     blocks_ = (
         placed.join(sketches, "node")
         .groupBy("bucket", "band", block.alias("block"))
-        .agg(F.collect_list(F.struct("node", "component", "minima")).alias("members"))
+        .agg(F.collect_list(F.struct("node", "component", "sketch")).alias("members"))
     )
     met = blocks_.alias("a").join(blocks_.alias("b"), "bucket").where("a.block <= b.block and (a.block % 2 = 1 or b.block % 2 = 1)")
 
@@ -200,16 +226,16 @@ def _similar_between(placed: DataFrame, sketches: DataFrame, similarity: float)
             sides = []
             for side in ("a", "b"):
                 column = batch[side]
-                node, component, lows = column.flatten().flatten()
+                node, component, sketch = column.flatten().flatten()
                 edges = column.offsets.to_numpy() - column.offsets[0].as_py()
-                rows = np.frombuffer(b"".join(lows.to_pylist()), np.uint16).reshape(len(lows), -1)
-                sides.append((edges, node.to_numpy(), component.to_numpy(), rows))
+                sides.append((edges, node.to_numpy(), component.to_numpy(), _sketches(sketch)))
             for k, (band, same) in enumerate(zip(batch["band"].to_pylist(), batch["same"].to_pylist())):
                 (n1, c1, r1), (n2, c2, r2) = (tuple(x[e[k] : e[k + 1]] for x in rest) for e, *rest in sides)
-                equal = r1[:, None, :] == r2[None, :, :]
-                first = equal.reshape(len(n1), len(n2), BANDS, BAND_MINIMA).all(axis=3).argmax(axis=2)
-                keep = (equal.mean(axis=2) >= least) & (first == band) & (c1[:, None] != c2[None, :])
+                keep = could_link(r1[:, None], r2[None, :], similarity) & (c1[:, None] != c2[None, :])
                 i, j = np.nonzero(np.triu(keep) if same else keep)
+                equal = r1["minima"][i] == r2["minima"][j]
+                first = equal.reshape(-1, BANDS, BAND_MINIMA).all(axis=2).argmax(axis=1) == band
+                i, j = i[first], j[first]
                 us.append(np.maximum(n1[i], n2[j]))
                 vs.append(np.minimum(n1[i], n2[j]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(us)), pa.array(np.concatenate(vs))], ["u", "v"])
@@ -232,7 +258,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     prints = fingerprints(docs, shingle_words).checkpoint()
     sets = prints.where("digest is not null and doc_id is not null")
     classes = sets.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    sketches = sets.join(classes, "digest").where("doc_id = node").select("node", "minima")
+    sketches = sets.join(classes, "digest").where("doc_id = node").select("node", "sketch")
     members = _buckets(sketches).checkpoint()
     nodes = members.select("node").distinct()
     sketches = with_partner(sketches, nodes, "node").checkpoint()

@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from lakesmith.llm.components import connected_components
 from lakesmith.llm.line_dedup import drop_repeated_lines
-from lakesmith.llm.near_dup import near_duplicates
+from lakesmith.llm.near_dup import could_link, near_duplicates, sketches_of
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -125,3 +126,19 @@ def test_lines_with_the_same_words_in_another_order_hide_no_neighbour(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["lines_removed"] for r in drop_repeated_lines(docs).collect()}
     assert got == {0: 0, 1: 0, 2: 1, 3: 0, 4: 0, 5: 1, 6: 1}
+
+
+def test_sketches_never_rule_out_similar_sets():
+    random = np.random.default_rng(4)
+    ruled_out = 0
+    for size in (1, 4, 9, 40, 300, 5000):
+        for change in (0.0, 0.05, 0.1, 0.11, 0.2, 0.3):
+            a = random.integers(0, 1 << 63, size, dtype=np.uint64)
+            b = np.concatenate([a[int(size * change) :], random.integers(0, 1 << 63, int(size * change), dtype=np.uint64)])
+            a, b = np.unique(a), np.unique(b)
+            both = len(np.intersect1d(a, b))
+            linked = 100 * both >= 80 * (len(a) + len(b) - both)
+            possible = could_link(sketches_of([a]), sketches_of([b]), 0.8)[0]
+            assert possible or not linked
+            ruled_out += not possible
+    assert ruled_out
