@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.workspace import shared_root
 
+#: Fewer links need no further task: a step over them then shuffles nothing.
 LINKS_PER_TASK = 100_000
 
 
@@ -15,29 +16,28 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of its neighbourhood."""
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return _pairs(both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+    moved = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _pairs(moved.coalesce(tasks))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
     moved = edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _pairs(moved.unionByName(smallest.withColumnRenamed("m", "v")))
+    return _pairs(moved.unionByName(smallest.withColumnRenamed("m", "v")).coalesce(tasks))
 
 
-def _size_and_shape(links: DataFrame) -> tuple[int, bool]:
-    """The number of links, and whether each node has one link only, to a node without a smaller one."""
-    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(
-        links.select(F.col("v").alias("node"), F.lit(0).alias("up"))
-    )
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each node has one link only, to a node without a smaller one, or none but to larger nodes."""
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up"))
+    )))
     nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
-    knot = (F.col("up") > 1) | ((F.col("up") > 0) & (F.col("least") == 0))
-    found = nodes.agg(F.sum("up").alias("links"), F.max(knot).alias("knot")).first()
-    return found["links"] or 0, not found["knot"]
+    return nodes.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("least") == 0))).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,14 +50,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     shared_root(edges.sparkSession)
     now = _pairs(edges).checkpoint()
-    while True:
-        links, stars = _size_and_shape(now)
-        # few links need few tasks
-        now = now.coalesce(1 + links // LINKS_PER_TASK)
-        if stars:
-            break
-        now = _small_star(_large_star(now)).checkpoint()
+    # no step adds links, so their first number says how many tasks they need
+    tasks = 1 + now.count() // LINKS_PER_TASK
+    while not _only_stars(now := now.coalesce(tasks)):
+        now = _small_star(_large_star(now, tasks), tasks).checkpoint()
     roots = now.select(F.col("v").alias("node")).distinct()
-    return now.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-        roots.withColumn("component", F.col("node"))
+    return (
+        now.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        .unionByName(roots.withColumn("component", F.col("node")))
+        .coalesce(tasks)
     )

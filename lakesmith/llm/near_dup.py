@@ -264,12 +264,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     sketches = with_partner(sketches, nodes, "node").checkpoint()
     texts = with_partner(docs.select(F.col("doc_id").alias("node"), "text"), nodes, "node").checkpoint()
 
-    placed, turn, links, components = members.withColumn("component", F.col("node")), 0, None, None
+    placed, turn = members.withColumn("component", F.col("node")), 0
+    # each node linked to its component stands for all links found before
+    links = None
     while True:
         similar = _similar(_hub_pairs(placed, turn), sketches, similarity)
         found = _confirmed(similar, texts, shingle_words, similarity).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
+        components = connected_components(found if links is None else links.unionByName(found))
+        links = components.select(F.col("node").alias("u"), F.col("component").alias("v"))
         placed = _placed(members, components).checkpoint()
         left = placed.agg(F.count(F.lit(1)).alias("members"), F.sum(F.col("between") / F.col("size")).alias("pairs")).first()
         if not left["members"] or left["pairs"] <= PAIRS_PER_MEMBER * left["members"] or found.count() < left["members"] / 100:
@@ -277,8 +279,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         turn += 1
     if left["members"]:
         similar = _similar_between(placed, sketches, similarity)
-        links = links.unionByName(_confirmed(similar, texts, shingle_words, similarity))
-        components = connected_components(links)
+        components = connected_components(links.unionByName(_confirmed(similar, texts, shingle_words, similarity)))
 
     groups = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
