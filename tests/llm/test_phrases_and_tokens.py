@@ -43,6 +43,16 @@ def test_phrases_equal_a_plain_count(spark):
     assert {r["lang"] for r in found} == {"en"}
 
 
+def test_words_with_equal_hashes_are_told_apart(spark):
+    # made up: two long words of a and b whose polynomial hashes modulo 2 ** 64 are equal
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    texts = [f"{one} x"] * 5 + [f"{other} x"] * 4
+    found = collocations.collocations(_docs(spark, texts).coalesce(1), least=4).orderBy("rank").collect()
+    assert [tuple(r)[1:] for r in found] == _phrases_by_hand(texts, 4)
+
+
 def test_late_phrases_are_counted_over_a_whole_cycle(spark):
     # the phrase becomes frequent in the last shard only
     texts = ["filler"] * 30 + ["rare pair here"] * 12
