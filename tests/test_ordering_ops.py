@@ -56,6 +56,20 @@ def test_latest_per_key_null_date_loses(spark):
     assert got == {1: 1, 2: 3}
 
 
+def optimized_plan(df, capsys):
+    capsys.readouterr()
+    df.explain("extended")
+    return capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].splitlines()
+
+
+def test_numbering_carries_cell_columns_once(spark, capsys):
+    df = spark.createDataFrame([(1, "2024-01-01", 5, "f", 0)], "id long, data string, landed_at long, file_name string, position long")
+    numbered = number_newest_first(df, "id", "data", ["landed_at", "file_name", "position"], ["file_name", "position"])
+    made = [line.split("], [")[-1] for line in optimized_plan(numbered, capsys) if " AS _cell#" in line]
+    assert made
+    assert all(columns.count("landed_at#") == 1 for columns in made)
+
+
 def test_profile_of_one_to_four(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "x double")
     r = profile(df).first()
