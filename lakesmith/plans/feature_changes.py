@@ -60,7 +60,7 @@ def update_feature_table(snapshot: DataFrame, path: str) -> DataFrame:
     stored = read_current(snapshot.sparkSession, path)
     scoped = snapshot.where((F.col("id") >= 1) & F.col("data").isNotNull()).select(*KEY, "valor", *ARRIVAL)
     arrived = (
-        latest_per_key(scoped, KEY, [F.col(c) for c in ARRIVAL])
+        latest_per_key(scoped, KEY, ARRIVAL)
         .select("id", iso_date(F.col("data")).alias("data"), F.when(valid_amount(F.col("valor")), F.col("valor")).alias("arrived"))
         .join(stored.select(*KEY, "valor"), KEY, "left")
         .where(~F.col("arrived").eqNullSafe(F.col("valor")))

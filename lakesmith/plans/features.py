@@ -30,7 +30,7 @@ def base_rows(feed: DataFrame) -> DataFrame:
     """Per (id, data) with id >= 1 and a date: the latest arrival, kept when
     its amount is valid.  Columns id, data (date), valor."""
     scoped = feed.where((F.col("id") >= 1) & F.col("data").isNotNull()).select("id", "data", "valor", *ARRIVAL)
-    latest = latest_per_key(scoped, ["id", "data"], [F.col(c) for c in ARRIVAL])
+    latest = latest_per_key(scoped, ["id", "data"], ARRIVAL)
     return latest.where(valid_amount(F.col("valor"))).select("id", iso_date(F.col("data")).alias("data"), "valor")
 
 
