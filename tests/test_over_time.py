@@ -145,3 +145,12 @@ def test_empty_feeds_give_empty_results(spark, tmp_out):
     assert profile_trend.profile_trend(profile_trend.save_profiles(feed, f"{tmp_out}/profiles")).count() == 0
     feature_changes.start_feature_table(feed, f"{tmp_out}/features")
     assert feature_changes.update_feature_table(feed, f"{tmp_out}/features").count() == 0
+
+
+def test_rows_with_earlier_are_saved_as_parquet(spark, capsys):
+    df = spark.createDataFrame([(1, 5)], "k long, v long").withColumn("t", F.lit("2024-01-01").cast("timestamp"))
+    capsys.readouterr()
+    with_earlier(df, ["k"], "t", {"max": ("max", F.col("v"))}).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan
+    assert "ExistingRDD" not in plan
