@@ -16,15 +16,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.operators.contracts import converted
 from lakesmith.operators.quality import DEFAULT_LIMIT_PCT, QualityGateFailed
 from lakesmith.plans.orders import (
     AUDITED_ORDERS_SQL,
     ORDER_TYPES,
     checked_orders,
     clean_orders,
-    contract_failures,
     orders,
     publish_orders,
+    read_trusted_orders,
     tag_orders,
 )
 from lakesmith.sources.tables import ARRIVAL, ORDER_EXPORTS, read_table
@@ -33,29 +34,45 @@ from lakesmith.workspace import run_folder, shared_root
 COLUMNS = (*ARRIVAL, *ORDER_TYPES)
 
 
-def quarantine_orders(feeds: Sequence[DataFrame], path: str) -> None:
-    """Append the rows that cannot enter to the quarantine table at ``path``, with
+def saved_checks(feeds: Sequence[DataFrame]) -> list[DataFrame]:
+    """The rows of each feed as ``checked_orders`` gives them.  Raises ``MissingColumns``
+    before anything is written.
+
+    Feeds delivered as text are saved on the way: a filter on the saved rows does
+    not convert their texts anew, once for every check that names them."""
+    checked = [checked_orders(feed) for feed in feeds]
+    return [_saved(rows) if converted(feed, ORDER_TYPES) else rows for feed, rows in zip(feeds, checked)]
+
+
+def _saved(checked: DataFrame) -> DataFrame:
+    raw = [c for c in checked.columns if c.startswith("_raw_")]
+    path = run_folder(checked.sparkSession, "checked-orders")
+    checked.select(*COLUMNS, *raw, "failed_checks").write.parquet(path)
+    return checked.sparkSession.read.parquet(path)
+
+
+def quarantine_orders(checked: Sequence[DataFrame], path: str) -> None:
+    """Append the checked rows that cannot enter to the quarantine table at ``path``, with
     their values as text and their failed_checks."""
-    for feed in feeds:
-        failing = contract_failures(feed)
-        text = [F.col(c).cast("string").alias(c) for c in ORDER_TYPES]
+    for rows in checked:
+        text = [F.col(f"_raw_{c}" if f"_raw_{c}" in rows.columns else c).cast("string").alias(c) for c in ORDER_TYPES]
+        failing = rows.where(F.size("failed_checks") > 0)
         failing.select(*ARRIVAL, *text, "failed_checks").write.mode("append").parquet(path)
 
 
-def accepted_orders(feeds: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all feeds that can enter, with the declared types, columns matched by name."""
-    accepted = [checked_orders(feed).where(F.size("failed_checks") == 0).select(*COLUMNS) for feed in feeds]
-    return reduce(DataFrame.unionByName, accepted)
+def accepted_orders(checked: Sequence[DataFrame]) -> DataFrame:
+    """The checked rows of all feeds that can enter, with the declared types, columns matched by name."""
+    return reduce(DataFrame.unionByName, [rows.where(F.size("failed_checks") == 0).select(*COLUMNS) for rows in checked])
 
 
 def saved_tags(feeds: Sequence[DataFrame], quarantine_path: str) -> DataFrame:
     """Quarantine the rows that cannot enter and tag the others with the cleaning rule
     that discards them.  Raises ``MissingColumns`` before anything is written."""
-    accepted = accepted_orders(feeds)
-    quarantine_orders(feeds, quarantine_path)
-    shared_root(accepted.sparkSession)
+    shared_root(feeds[0].sparkSession)
+    checked = saved_checks(feeds)
+    quarantine_orders(checked, quarantine_path)
     # ledger, audit, gate and write must see the same tags: cut the lineage once
-    return tag_orders(accepted).checkpoint()
+    return tag_orders(accepted_orders(checked)).checkpoint()
 
 
 def run_backfill(
@@ -82,7 +99,8 @@ def orders_backfill(spark: SparkSession, root: str) -> DataFrame:
         publish_orders(tagged, f"{folder}/trusted", f"{folder}/audit", started)
     except QualityGateFailed as stopped:
         logging.getLogger(__name__).warning("orders not written: %s", stopped)
-    return clean_orders(tagged)
+        return clean_orders(tagged)
+    return read_trusted_orders(spark, f"{folder}/trusted")
 
 
 # DuckDB statement of the same result, used by the tests ------------------------

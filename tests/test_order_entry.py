@@ -80,6 +80,14 @@ def test_backfill_quarantines_and_cleans_both_feeds_together(spark, tmp_out):
     assert {r["motivo"] for r in spark.read.parquet(f"{tmp_out}/a").collect()} == {orders.DUPLICATE, orders.BAD_AMOUNT}
 
 
+def test_backfill_converts_the_texts_of_an_export_only_once(spark, capsys):
+    accepted = backfill.accepted_orders(backfill.saved_checks([_rows(spark, EXPORT)]))
+    accepted.explain()
+    plan = capsys.readouterr().out
+    assert "failed_checks" in plan and "regexp_replace" not in plan
+    assert accepted.where("id_pedido = 'A'").select("ano", "mes", "valor").first() == (2024, 7, 15.0)
+
+
 def test_backfill_stops_at_the_gate_and_on_missing_columns(spark, tmp_out):
     bad = _rows(spark, [("A", *GOOD), ("B", *GOOD[:4], None)])
     with pytest.raises(QualityGateFailed):
