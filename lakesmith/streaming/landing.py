@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmith.sources.api import land_calls, landed_records
+from lakesmith.sources.api import checkpointed_calls, land_calls, landed_records
 from lakesmith.sources.raw_files import BASIC, scan_tolerant
 from lakesmith.streaming.batches import read_batches, run_to_end, write_batch
 
@@ -125,10 +125,9 @@ def api_call_stream(spark: SparkSession, landing: str, files_per_batch: int = 8)
 
 
 def _land_batch(batch: DataFrame, batch_id: int, snapshots: str, records: str) -> None:
-    batch = batch.persist()
-    land_calls(batch, snapshots)
-    write_batch(landed_records(batch).drop("requested_at"), records, batch_id)
-    batch.unpersist()
+    parsed = checkpointed_calls(batch)
+    land_calls(batch, snapshots, parsed)
+    write_batch(landed_records(batch, parsed).drop("requested_at"), records, batch_id)
 
 
 def start_api_landing_stream(stream: DataFrame, snapshots: str, records: str, checkpoint: str, available_now: bool = True):
