@@ -4,6 +4,8 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,23 @@ def test_late_phrases_are_counted_over_a_whole_cycle(spark):
     assert counts == {"": 66, "filler": 30, "rare": 12, "pair": 12, "here": 12, "rare pair": 12, "pair here": 12, "rare pair here": 12}
 
 
+def test_counts_leave_a_block_in_few_rows():
+    words = [f"w{i}" for i in range(20_000)]
+    pieces = collocations.Pieces(pa.array([" ".join(words + words[:5])]), pa.array(["en"]))
+    never = np.full(1 << collocations.PLACE_BITS, collocations.NEVER, np.uint8)
+    rows = pa.Table.from_batches(pieces.hashed(never, 1, 0, 2))
+    assert len(rows) <= 1 << collocations.GROUP_BITS
+    counts = np.frombuffer(b"".join(rows["n"].to_pylist()), np.int32)
+    assert Counter(counts.tolist()) == {1: 19_995, 2: 5}
+
+
+def test_spelled_phrases_of_a_task_are_summed(monkeypatch):
+    monkeypatch.setattr(collocations, "SPELLED_ROWS", 4)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "words": [1], "phrase": ["york"], "n": [3]})
+    found = pa.Table.from_batches(collocations._sum_spelled(iter([batch] * 9)))
+    assert len(found) < 9 and sum(found["n"].to_pylist()) == 27
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     row = spark.sql("SELECT CAST(4000000000 AS DECIMAL(19,0)) AS _a, CAST(4000000001 AS DECIMAL(19,0)) AS _l")
     assert row.select(F.expr(collocations.SCORE.replace("_r", "_l"))).first()[0] == 10**6 * 4000000000**2 // 4000000001**2
